@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 
 from civitas.functions.text import strip_ws
 
-# yyyy-MM-dd, optionally ' HH:mm', ' HH:mm:ss' and a fraction; 'T' may replace the space.
-ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
-# yyyyMMdd
-COMPACT_SHAPE = r"^\d{8}$"
-# a bare year, read as 1 January 00:00
-YEAR_SHAPE = r"^\d{4}$"
-# a/b/yyyy, optionally ' HH:mm'; month-first when a <= 12, else day-first
-SLASH_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4}( \d{2}:\d{2})?$"
+# Accepted spellings, as strict datetime patterns (a pattern must consume the whole text):
+# yyyy-MM-dd with optional ' HH:mm', ':ss' and a 1-9 digit fraction, 'T' allowed for the space;
+# yyyyMMdd; a bare year (1 January 00:00); a/b/yyyy with optional ' HH:mm', month-first when
+# that gives a valid date (a <= 12), else day-first.
+ISO_PATTERN = "yyyy-MM-dd[ HH:mm[:ss[.SSSSSSSSS]]]"
+ISO_T_PATTERN = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]"
+COMPACT_PATTERN = "yyyyMMdd"
+YEAR_PATTERN = "yyyy"
+MONTH_FIRST_PATTERN = "M/d/yyyy[ HH:mm]"
+DAY_FIRST_PATTERN = "d/M/yyyy[ HH:mm]"
+DATE_PATTERNS = (ISO_PATTERN, ISO_T_PATTERN, COMPACT_PATTERN, YEAR_PATTERN, MONTH_FIRST_PATTERN, DAY_FIRST_PATTERN)
 
 # Months of the rainy season used as a model feature.
 RAINY_MONTHS: tuple[int, ...] = (4, 5, 6, 7, 8)
@@ -34,22 +37,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def parse_stripped_ts(s: Column | str) -> Column:
+    """Parse a date text that is already stripped; unknown spellings and impossible dates
+    (30 February, month 31) give null."""
+    text = _col(s)
+    return F.coalesce(*[F.try_to_timestamp(text, F.lit(p)) for p in DATE_PATTERNS])
+
+
 def parse_mixed_ts(c: Column | str) -> Column:
-    """Parse a date text written in one of the export spellings; anything else is null."""
-    s = strip_ws(c)
-    iso = F.try_to_timestamp(F.regexp_replace(s, "T", " "))
-    compact = F.try_to_timestamp(s, F.lit("yyyyMMdd"))
-    year = F.try_to_timestamp(s, F.lit("yyyy"))
-    slash = F.coalesce(
-        F.try_to_timestamp(s, F.lit("M/d/yyyy[ HH:mm]")),
-        F.try_to_timestamp(s, F.lit("d/M/yyyy[ HH:mm]")),
-    )
-    return (
-        F.when(s.rlike(ISO_SHAPE), iso)
-        .when(s.rlike(COMPACT_SHAPE), compact)
-        .when(s.rlike(YEAR_SHAPE), year)
-        .when(s.rlike(SLASH_SHAPE), slash)
-    )
+    """Strip and parse a date text written in one of the export spellings.
+
+    In wide projections prefer stripping in one ``select`` and calling ``parse_stripped_ts``
+    on the result in the next, so the stripped text is computed once per row.
+    """
+    return parse_stripped_ts(strip_ws(c))
 
 
 def whole_days(end: Column | str, start: Column | str) -> Column:

@@ -53,11 +53,11 @@ def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_dates(raw: DataFrame) -> DataFrame:
     """Raw date texts next to their parses, one row per raw row."""
-    return raw.select(
+    return _stripped(raw, "data_demanda", "data_ult_situacao").select(
         "data_demanda",
-        D.parse_mixed_ts("data_demanda").alias("demand_ts"),
+        D.parse_stripped_ts("_dd").alias("demand_ts"),
         "data_ult_situacao",
-        D.parse_mixed_ts("data_ult_situacao").alias("last_status_ts"),
+        D.parse_stripped_ts("_du").alias("last_status_ts"),
     )
 
 
@@ -67,18 +67,30 @@ def _coordinate(raw: DataFrame, name: str):
     return F.col(name).try_cast("double").alias(name)
 
 
+def _stripped(raw: DataFrame, *cols: str) -> DataFrame:
+    """Raw rows with the date texts stripped once (``_dd``, ``_du``), so the parse that follows
+    reads a column instead of repeating the strip in every pattern."""
+    return raw.select(
+        *cols,
+        X.strip_ws("data_demanda").alias("_dd"),
+        X.strip_ws("data_ult_situacao").alias("_du"),
+    )
+
+
 def clean(raw: DataFrame) -> DataFrame:
     """The cleaned ticket table: rows whose opening date parses, repeated rows kept.
 
     Text is stripped of Unicode white space and upper-cased; categories and statuses are
     merged into their families; service and street also lose their accents.
     """
-    demand = D.parse_mixed_ts("data_demanda")
+    text_cols = ["source_file", "bairro", "gruposervico_descricao", "servico_descricao", "logradouro", "situacao"]
+    coords = [c for c in ("latitude", "longitude") if c in raw.columns]
+    staged = _stripped(raw, *text_cols, *coords)
     return (
-        raw.select(
+        staged.select(
             "source_file",
-            demand.alias("demand_ts"),
-            D.parse_mixed_ts("data_ult_situacao").alias("last_status_ts"),
+            D.parse_stripped_ts("_dd").alias("demand_ts"),
+            D.parse_stripped_ts("_du").alias("last_status_ts"),
             X.clean_text("bairro").alias("area"),
             X.clean_category("gruposervico_descricao").alias("category"),
             X.normalise_name("servico_descricao").alias("service"),
@@ -122,9 +134,9 @@ def resolution_candidates(raw: DataFrame) -> DataFrame:
     The status is stripped and upper-cased only (not merged), and must be exactly 'ATENDIDA'.
     """
     return (
-        raw.select(
-            D.parse_mixed_ts("data_demanda").alias("demand_ts"),
-            D.parse_mixed_ts("data_ult_situacao").alias("last_status_ts"),
+        _stripped(raw, "bairro", "gruposervico_descricao", "situacao").select(
+            D.parse_stripped_ts("_dd").alias("demand_ts"),
+            D.parse_stripped_ts("_du").alias("last_status_ts"),
             X.clean_text("bairro").alias("area"),
             X.clean_category("gruposervico_descricao").alias("category"),
             X.clean_text("situacao").alias("status"),
