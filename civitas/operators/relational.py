@@ -131,7 +131,10 @@ def exclusive_running_sum(df: DataFrame, order_cols: Sequence[Column | str], wei
     checkpointed first so that partition ids stay fixed between the two passes.
     """
     w = F.col(weight) if isinstance(weight, str) else weight
-    ordered = df.withColumn("_w", w).orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id())
+    # Materialise the input once: the range sampling and the sort would otherwise each
+    # recompute the whole upstream plan.
+    staged = df.withColumn("_w", w).checkpoint()
+    ordered = staged.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id())
     ordered = ordered.checkpoint().withColumn("_part", F.shiftright("_mid", 33))
     within = Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
     local = ordered.withColumn("_local", F.coalesce(F.sum("_w").over(within), F.lit(0)))

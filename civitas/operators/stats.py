@@ -22,7 +22,9 @@ def average_ranks(df: DataFrame, col: str, name: str = "rank") -> DataFrame:
 
 def with_ranks(df: DataFrame, cols: Sequence[str], suffix: str = "__rank") -> DataFrame:
     """Attach the average rank of every column in ``cols`` (rows with a null in any are dropped)."""
-    complete = df.dropna(subset=list(cols))
+    # Ranking makes one pass per column: materialise the rows once instead of recomputing
+    # their plan for every column.
+    complete = df.select(*df.columns).dropna(subset=list(cols)).checkpoint()
     out = complete
     for c in cols:
         ranks = average_ranks(complete, c, c + suffix)
@@ -65,7 +67,7 @@ def spearman_pairwise(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                 ]
             )
         ).alias("p")
-    ).select("p.*").where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    ).select("p.*").where(F.col("a").isNotNull() & F.col("b").isNotNull()).checkpoint()
     ranks_a = _pair_ranks(stacked, "a")
     ranks_b = _pair_ranks(stacked, "b")
     ranked = stacked.join(ranks_a, ["pair", "a"]).join(ranks_b, ["pair", "b"])

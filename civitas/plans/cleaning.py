@@ -358,3 +358,163 @@ def located_top_categories(spark: SparkSession, data_dir: str, k: int = 5) -> Da
     counts = raw.agg(F.count(F.lit(1)).alias("total"), F.count_if(located).alias("located")).first()
     log.info("export smoke check: %s rows, %s with a location", counts["total"], counts["located"])
     return top_values(raw.where(located), "gruposervico_descricao", k)
+
+
+# ---------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views under their names) that state
+# what the jobs above return; the tests compare the jobs with them.
+
+_WS = X.WHITESPACE
+
+
+def _duck_ts(c: str) -> str:
+    """DuckDB expression parsing a stripped date text by the export spellings."""
+    iso = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?)?$"
+    slash = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{2}):(\d{2}))?$"
+
+    def g(p, i):
+        return f"regexp_extract({c}, '{p}', {i})"
+
+    def hm_ok(h, m, s="'00'"):
+        return (f"coalesce(try_cast(nullif({h}, '') AS INT), 0) < 24 AND coalesce(try_cast(nullif({m}, '') AS INT), 0) < 60 "
+                f"AND coalesce(try_cast(nullif({s}, '') AS INT), 0) < 60")
+
+    iso_text = (f"{g(iso, 1)} || '-' || {g(iso, 2)} || '-' || {g(iso, 3)} || ' ' || coalesce(nullif({g(iso, 4)}, ''), '00') || ':' || "
+                f"coalesce(nullif({g(iso, 5)}, ''), '00') || ':' || coalesce(nullif({g(iso, 6)}, ''), '00') || '.' || "
+                f"rpad(left({g(iso, 7)}, 6), 6, '0')")
+    a, b = f"try_cast({g(slash, 1)} AS INT)", f"try_cast({g(slash, 2)} AS INT)"
+    month = f"(CASE WHEN {a} <= 12 THEN {a} ELSE {b} END)"
+    day = f"(CASE WHEN {a} <= 12 THEN {b} ELSE {a} END)"
+    slash_text = (f"{g(slash, 3)} || '-' || lpad({month}::VARCHAR, 2, '0') || '-' || lpad({day}::VARCHAR, 2, '0') || ' ' || "
+                  f"coalesce(nullif({g(slash, 4)}, ''), '00') || ':' || coalesce(nullif({g(slash, 5)}, ''), '00') || ':00'")
+    return f"""(CASE
+      WHEN regexp_full_match({c}, '{iso[1:-1]}') THEN
+        CASE WHEN {hm_ok(g(iso, 4), g(iso, 5), g(iso, 6))} THEN try_cast({iso_text} AS TIMESTAMP) END
+      WHEN regexp_full_match({c}, '\\d{{8}}') THEN try_cast(substr({c}, 1, 4) || '-' || substr({c}, 5, 2) || '-' || substr({c}, 7, 2) AS TIMESTAMP)
+      WHEN regexp_full_match({c}, '\\d{{4}}') THEN try_cast({c} || '-01-01' AS TIMESTAMP)
+      WHEN regexp_full_match({c}, '{slash[1:-1]}') THEN
+        CASE WHEN {hm_ok(g(slash, 4), g(slash, 5))} THEN try_cast({slash_text} AS TIMESTAMP) END
+    END)"""
+
+
+def _duck_upper(c: str) -> str:
+    return f"upper(replace(trim({c}, '{_WS}'), 'ß', 'ss'))"
+
+
+def _duck_rules(c: str, rules) -> str:
+    whens = " ".join(f"WHEN contains({c}, '{stem}') THEN '{label}'" for stem, label in rules)
+    return f"(CASE {whens} ELSE {c} END)"
+
+
+DUCK_STRIPPED_SQL = f"""
+SELECT *, trim(data_demanda, '{_WS}') AS _dd, trim(data_ult_situacao, '{_WS}') AS _du FROM tickets_raw
+"""
+
+# The cleaned ticket table.
+CLEAN_TICKETS_SQL = f"""
+WITH s AS ({DUCK_STRIPPED_SQL}),
+p AS (
+  SELECT source_file,
+         {_duck_ts('_dd')} AS demand_ts,
+         {_duck_ts('_du')} AS last_status_ts,
+         {_duck_upper('bairro')} AS area,
+         {_duck_rules(_duck_upper('gruposervico_descricao'), X.CATEGORY_RULES)} AS category,
+         strip_accents({_duck_upper('servico_descricao')}) AS service,
+         strip_accents({_duck_upper('logradouro')}) AS street,
+         {_duck_rules(_duck_upper('situacao'), X.STATUS_RULES)} AS status,
+         latitude, longitude
+  FROM s)
+SELECT *, strftime(demand_ts, '%Y-%m') AS year_month, month(demand_ts)::INT AS month, dayname(demand_ts) AS weekday_name
+FROM p WHERE demand_ts IS NOT NULL
+"""
+
+_BACKLOG_SQL = ", ".join(f"'{s}'" for s in X.BACKLOG_STATUSES)
+
+# Bottleneck training rows.
+TRAIN_BOTTLENECK_SQL = f"""
+SELECT demand_ts, area, category, status, month(demand_ts)::INT AS month, (isodow(demand_ts) - 1)::INT AS weekday_num,
+       (CASE WHEN status IN ({_BACKLOG_SQL}) THEN 1 ELSE 0 END)::BIGINT AS bottleneck
+FROM ({CLEAN_TICKETS_SQL}) c
+WHERE area IS NOT NULL AND category IS NOT NULL AND status IS NOT NULL
+"""
+
+_RESOLUTION_CANDIDATES_SQL = f"""
+SELECT demand_ts, last_status_ts, area, category, status,
+       floor((epoch_us(last_status_ts) - epoch_us(demand_ts)) / 86400000000.0)::BIGINT AS days
+FROM (
+  SELECT {_duck_ts('_dd')} AS demand_ts, {_duck_ts('_du')} AS last_status_ts,
+         {_duck_upper('bairro')} AS area,
+         {_duck_rules(_duck_upper('gruposervico_descricao'), X.CATEGORY_RULES)} AS category,
+         {_duck_upper('situacao')} AS status
+  FROM ({DUCK_STRIPPED_SQL}) s) p
+WHERE demand_ts IS NOT NULL AND last_status_ts IS NOT NULL AND area IS NOT NULL AND category IS NOT NULL
+  AND status = '{X.RESOLVED_STATUS}'
+"""
+
+# Resolution training rows: resolved tickets with 0 <= days <= the 0.9 quantile.
+TRAIN_RESOLUTION_SQL = f"""
+WITH c AS ({_RESOLUTION_CANDIDATES_SQL}), lim AS (SELECT quantile_cont(days, 0.9) AS q FROM c)
+SELECT demand_ts, last_status_ts, area, category, status, days, month(demand_ts)::INT AS month,
+       year(demand_ts)::INT AS year, (isodow(demand_ts) - 1)::INT AS weekday_num
+FROM c, lim WHERE days >= 0 AND days <= lim.q
+"""
+
+# Day limit of the resolution training set.
+RESOLUTION_DAY_LIMIT_SQL = f"""
+WITH c AS ({_RESOLUTION_CANDIDATES_SQL}), lim AS (SELECT count(*) AS n, quantile_cont(days, 0.9)::DOUBLE AS q FROM c)
+SELECT lim.n AS n, lim.q AS "limit", (SELECT count(*) FROM c WHERE days >= 0 AND days <= lim.q) AS kept FROM lim
+"""
+
+# Raw date texts and their parses.
+PARSE_MIXED_DATES_SQL = f"""
+SELECT data_demanda, {_duck_ts('_dd')} AS demand_ts, data_ult_situacao, {_duck_ts('_du')} AS last_status_ts
+FROM ({DUCK_STRIPPED_SQL}) s
+"""
+
+# Whole days from opening to last status.
+WHOLE_DAYS_BETWEEN_SQL = f"""
+SELECT demand_ts, last_status_ts, floor((epoch_us(last_status_ts) - epoch_us(demand_ts)) / 86400000000.0)::BIGINT AS days
+FROM ({CLEAN_TICKETS_SQL}) c WHERE last_status_ts IS NOT NULL
+"""
+
+# Raw status spellings, merged status, waiting flag and rows.
+NORMALISE_STATUS_VALUES_SQL = f"""
+SELECT situacao, {_duck_rules(_duck_upper('situacao'), X.STATUS_RULES)} AS status,
+       {_duck_rules(_duck_upper('situacao'), X.STATUS_RULES)} IN ({_BACKLOG_SQL}) AS backlog, count(*) AS rows
+FROM tickets_raw WHERE situacao IS NOT NULL GROUP BY situacao
+"""
+
+# Raw service-group spellings, consolidated category and rows.
+CONSOLIDATE_CATEGORIES_SQL = f"""
+SELECT gruposervico_descricao, {_duck_rules(_duck_upper('gruposervico_descricao'), X.CATEGORY_RULES)} AS category, count(*) AS rows
+FROM tickets_raw WHERE gruposervico_descricao IS NOT NULL GROUP BY gruposervico_descricao
+"""
+
+# Accent-free forms of service and street names.
+STRIP_ACCENTS_TEXT_SQL = f"""
+SELECT DISTINCT 'service' AS "column", servico_descricao AS raw, strip_accents({_duck_upper('servico_descricao')}) AS normalised
+FROM tickets_raw WHERE servico_descricao IS NOT NULL
+UNION ALL
+SELECT DISTINCT 'street', logradouro, strip_accents({_duck_upper('logradouro')}) FROM tickets_raw WHERE logradouro IS NOT NULL
+"""
+
+# Model calendar features of the bottleneck rows.
+CALENDAR_FEATURES_SQL = f"""
+SELECT demand_ts, year(demand_ts)::INT AS year, month(demand_ts)::INT AS month, day(demand_ts)::INT AS day_of_month,
+       (isodow(demand_ts) - 1)::INT AS weekday_num, quarter(demand_ts)::INT AS quarter, weekofyear(demand_ts)::INT AS iso_week,
+       (CASE WHEN month(demand_ts) IN ({", ".join(str(m) for m in D.RAINY_MONTHS)}) THEN 1 ELSE 0 END)::INT AS rainy
+FROM ({TRAIN_BOTTLENECK_SQL}) b
+"""
+
+# Located rows and their five most frequent raw service groups.
+LOCATED_TOP_CATEGORIES_SQL = """
+SELECT row_number() OVER (ORDER BY tickets DESC, gruposervico_descricao)::INT AS rank, gruposervico_descricao, tickets
+FROM (SELECT gruposervico_descricao, count(*) AS tickets FROM tickets_raw
+      WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND gruposervico_descricao IS NOT NULL
+      GROUP BY 1 ORDER BY tickets DESC, gruposervico_descricao LIMIT 5) t
+"""
+
+# The dashboard rows as far as the profile and volume queries need them (area, status, year).
+DASHBOARD_ROWS_SQL = f"""
+SELECT *, year(demand_ts)::INT AS year FROM ({TRAIN_BOTTLENECK_SQL}) b WHERE year(demand_ts) BETWEEN {DASHBOARD_YEARS[0]} AND {DASHBOARD_YEARS[1]}
+"""

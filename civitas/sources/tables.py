@@ -46,8 +46,8 @@ def write_version(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return target
 
 
-def latest_version(spark: SparkSession, path: str) -> str | None:
-    """The newest complete version folder of a versioned table, or None."""
+def latest_version(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> str | None:
+    """The newest complete version folder (one holding ``marker``) of a versioned output."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -58,7 +58,7 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
         reverse=True,
     )
     for name in names:
-        if name.startswith(VERSION_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{name}/_SUCCESS")):
+        if name.startswith(VERSION_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{name}/{marker}")):
             return f"{path.rstrip('/')}/{name}"
     return None
 
