@@ -329,3 +329,144 @@ def suggest_values(
     if column == "area" and len(chosen) > 5:
         raise ValueError("at most 5 areas can be chosen")
     return R.suggest(_dashboard(spark, data_dir), column, text, chosen)
+
+
+# ---------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (views under their names) that state what the jobs
+# above return with their default parameters; the tests compare the jobs with them.
+
+_CLEAN = f"({C.CLEAN_TICKETS_SQL})"
+_DASH = f"({C.DASHBOARD_ROWS_SQL})"
+_WAITING = ", ".join(f"'{s}'" for s in X.BACKLOG_STATUSES)
+
+
+def _top_sql(source: str, col: str, k: int) -> str:
+    return (f"SELECT {col} FROM {source} t WHERE {col} IS NOT NULL GROUP BY {col} "
+            f"ORDER BY count(*) DESC, {col} LIMIT {k}")
+
+
+def _ranked_sql(source: str, col: str, k: int, name: str = "tickets", where: str = "TRUE") -> str:
+    return f"""
+SELECT row_number() OVER (ORDER BY {name} DESC, {col})::INT AS rank, {col}, {name}
+FROM (SELECT {col}, count(*) AS {name} FROM {source} t WHERE {col} IS NOT NULL AND {where}
+      GROUP BY {col} ORDER BY {name} DESC, {col} LIMIT {k}) r
+"""
+
+
+# Tickets per month from 2020 to 31 December 2025 00:00, latest month dropped.
+MONTHLY_VOLUME_SQL = f"""
+WITH m AS (SELECT year_month, count(*) AS tickets FROM {_CLEAN} c
+           WHERE demand_ts BETWEEN TIMESTAMP '2020-01-01 00:00:00' AND TIMESTAMP '2025-12-31 00:00:00' GROUP BY year_month)
+SELECT * FROM m WHERE year_month < (SELECT max(year_month) FROM m)
+"""
+
+# Monthly volume of the five most frequent categories.
+SEASONALITY_TOP_CATEGORIES_SQL = f"""
+SELECT month, category, count(*) AS tickets FROM {_CLEAN} c
+WHERE category IN ({_top_sql(_CLEAN, 'category', 5)}) GROUP BY month, category
+"""
+
+# Volume by weekday and month.
+WEEKDAY_MONTH_HEAT_SQL = f"""
+SELECT weekday_name, isodow(demand_ts)::INT AS weekday_order, month, count(*) AS tickets FROM {_CLEAN} c GROUP BY ALL
+"""
+
+# The ten busiest areas.
+TOP_AREAS_SQL = _ranked_sql(_CLEAN, "area", 10)
+
+# The ten busiest streets.
+TOP_STREETS_SQL = _ranked_sql(_CLEAN, "street", 10)
+
+# Status mix in the five busiest areas.
+STATUS_SHARE_TOP_AREAS_SQL = f"""
+SELECT area, status, tickets, tickets * 100.0 / sum(tickets) OVER (PARTITION BY area) AS percent
+FROM (SELECT area, status, count(*) AS tickets FROM {_CLEAN} c
+      WHERE status IS NOT NULL AND area IN ({_top_sql(_CLEAN, 'area', 5)}) GROUP BY area, status) s
+"""
+
+# Share of each status.
+STATUS_BALANCE_SQL = f"""
+SELECT status, count(*) AS tickets, count(*) * 100.0 / (SELECT count(status) FROM {_CLEAN} x) AS percent
+FROM {_CLEAN} c WHERE status IS NOT NULL GROUP BY status
+"""
+
+# The ten most frequent services inside the most frequent category.
+TOP_SERVICES_IN_TOP_CATEGORY_SQL = f"""
+WITH top AS ({_top_sql(_CLEAN, 'category', 1)})
+SELECT (SELECT category FROM top) AS category, rank, service, tickets
+FROM ({_ranked_sql(_CLEAN, 'service', 10, where="category = (SELECT category FROM top)")}) r
+"""
+
+# Busiest areas against most frequent categories, zeros included.
+AREA_CATEGORY_MATRIX_SQL = f"""
+WITH a AS ({_top_sql(_CLEAN, 'area', 10)}), k AS ({_top_sql(_CLEAN, 'category', 10)}),
+n AS (SELECT area, category, count(*) AS tickets FROM {_CLEAN} c GROUP BY area, category)
+SELECT a.area, k.category, coalesce(n.tickets, 0)::BIGINT AS tickets
+FROM a CROSS JOIN k LEFT JOIN n ON n.area = a.area AND n.category = k.category
+"""
+
+# Areas with most waiting tickets within the five most frequent categories.
+BACKLOG_QUEUE_SQL = _ranked_sql(
+    _CLEAN, "area", 10, "backlog_tickets",
+    where=f"status IN ({_WAITING}) AND category IN ({_top_sql(_CLEAN, 'category', 5)})",
+)
+
+# Backlog rate by area and category in the five areas with the longest queues.
+BACKLOG_RATE_FOCUS_SQL = f"""
+SELECT area, category, count(status) AS total, count(*) FILTER (WHERE status IN ({_WAITING})) AS backlog,
+       CASE WHEN count(status) > 0 THEN count(*) FILTER (WHERE status IN ({_WAITING})) * 100.0 / count(status) END AS rate_pct
+FROM {_CLEAN} c
+WHERE category IN ({_top_sql(_CLEAN, 'category', 5)})
+  AND area IN (SELECT area FROM ({_ranked_sql(_CLEAN, 'area', 5, 'backlog_tickets', where=f"status IN ({_WAITING}) AND category IN ({_top_sql(_CLEAN, 'category', 5)})")}) q)
+GROUP BY area, category
+"""
+
+# The ten categories with the longest mean whole days to resolution.
+SLOWEST_CATEGORIES_SQL = f"""
+WITH r AS (SELECT category, floor((epoch_us(last_status_ts) - epoch_us(demand_ts)) / 86400000000.0) AS days
+           FROM {_CLEAN} c WHERE status = '{X.RESOLVED_STATUS}' AND last_status_ts IS NOT NULL),
+m AS (SELECT category, round_even(avg(days), 0)::DOUBLE AS mean_days FROM r
+      WHERE days >= 0 AND category IS DISTINCT FROM '{REPORTS_CATEGORY}' AND category IS NOT NULL GROUP BY category)
+SELECT row_number() OVER (ORDER BY mean_days DESC, category)::INT AS rank, category, mean_days
+FROM (SELECT * FROM m ORDER BY mean_days DESC, category LIMIT 10) t
+"""
+
+# Area volume, backlog and rates for areas above 500 tickets.
+AREA_PROFILE_SQL = f"""
+SELECT area, volume, backlog, volume - backlog AS resolved, backlog * 100.0 / volume AS backlog_pct,
+       (volume - backlog) * 100.0 / volume AS resolved_pct
+FROM (SELECT area, count(*) AS volume, count(*) FILTER (WHERE status IN ({_WAITING})) AS backlog FROM {_DASH} d GROUP BY area) p
+WHERE volume > {MIN_AREA_VOLUME}
+"""
+
+# Least-squares line of backlog rate on volume across profiled areas.
+RATE_VOLUME_TREND_SQL = f"""
+SELECT CASE WHEN var_pop(volume) > 0 THEN regr_slope(backlog_pct, volume) END AS slope,
+       CASE WHEN var_pop(volume) > 0 THEN regr_intercept(backlog_pct, volume) END AS intercept,
+       min(volume) AS x_min, max(volume) AS x_max,
+       CASE WHEN var_pop(volume) > 0 THEN regr_slope(backlog_pct, volume) * min(volume) + regr_intercept(backlog_pct, volume) END AS y_at_min,
+       CASE WHEN var_pop(volume) > 0 THEN regr_slope(backlog_pct, volume) * max(volume) + regr_intercept(backlog_pct, volume) END AS y_at_max
+FROM ({AREA_PROFILE_SQL}) p
+"""
+
+# Dashboard tickets per year and in total, with '.' thousands separators.
+YEAR_VOLUME_SUMMARY_SQL = f"""
+SELECT year, count(*) AS tickets, replace(format('{{:,}}', count(*)), ',', '.') AS tickets_text
+FROM {_DASH} d GROUP BY ROLLUP (year)
+"""
+
+# Monthly volume and backlog of the most frequent category from 1 January 2025.
+CATEGORY_AFTER_DATE_SQL = f"""
+SELECT year_month, count(*) AS tickets, count(*) FILTER (WHERE status IN ({_WAITING})) AS backlog FROM {_CLEAN} c
+WHERE category = ({_top_sql(_CLEAN, 'category', 1)}) AND demand_ts >= TIMESTAMP '2025-01-01 00:00:00'
+GROUP BY year_month
+"""
+
+# Backlog rate of the most frequent category in the area with the longest queue against the rest.
+AREA_BACKLOG_VS_OTHERS_SQL = f"""
+SELECT CASE WHEN area IS NOT NULL AND area IN (SELECT area FROM ({_ranked_sql(_CLEAN, 'area', 1, 'backlog_tickets', where=f"status IN ({_WAITING}) AND category IN ({_top_sql(_CLEAN, 'category', 5)})")}) q)
+            THEN 'chosen' ELSE 'others' END AS "group",
+       count(status) AS total, count(*) FILTER (WHERE status IN ({_WAITING})) AS backlog,
+       CASE WHEN count(status) > 0 THEN count(*) FILTER (WHERE status IN ({_WAITING})) * 100.0 / count(status) END AS rate_pct
+FROM {_CLEAN} c WHERE category = ({_top_sql(_CLEAN, 'category', 1)}) GROUP BY 1
+"""
