@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from civitas.operators.relational import exclusive_running_sum
 
 
+def safe_corr(x: str, y: str):
+    """Pearson correlation that is null, not an error, when either column is constant."""
+    return F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+
+
 def average_ranks(df: DataFrame, col: str, name: str = "rank") -> DataFrame:
     """One row per distinct non-null value of ``col`` with its average rank (ties averaged).
 
@@ -43,7 +48,7 @@ def spearman(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     aggs = []
     for i, x in enumerate(cols):
         for y in cols[i + 1 :]:
-            aggs.append(F.corr(x + "__rank", y + "__rank").alias(f"{i}:{cols.index(y)}"))
+            aggs.append(safe_corr(x + "__rank", y + "__rank").alias(f"{i}:{cols.index(y)}"))
     row = ranked.agg(*aggs).first() if aggs else None
     return _matrix(df, cols, lambda i, j: row[f"{min(i, j)}:{max(i, j)}"] if row is not None else None)
 
@@ -71,7 +76,7 @@ def spearman_pairwise(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     ranks_a = _pair_ranks(stacked, "a")
     ranks_b = _pair_ranks(stacked, "b")
     ranked = stacked.join(ranks_a, ["pair", "a"]).join(ranks_b, ["pair", "b"])
-    rho = {r["pair"]: r["rho"] for r in ranked.groupBy("pair").agg(F.corr("a_rank", "b_rank").alias("rho")).collect()}
+    rho = {r["pair"]: r["rho"] for r in ranked.groupBy("pair").agg(safe_corr("a_rank", "b_rank").alias("rho")).collect()}
     return _matrix(df, cols, lambda i, j: rho.get(f"{cols[min(i, j)]}\u0001{cols[max(i, j)]}"))
 
 
@@ -117,9 +122,10 @@ def linear_trend(df: DataFrame, x: str, y: str) -> DataFrame:
 
     Fewer than two distinct ``x`` values give a null slope and intercept.
     """
+    slope = F.try_divide(F.covar_pop(x, y), F.var_pop(x))
     fit = df.agg(
-        F.when(F.var_pop(x) > 0, F.regr_slope(y, x)).alias("slope"),
-        F.when(F.var_pop(x) > 0, F.regr_intercept(y, x)).alias("intercept"),
+        slope.alias("slope"),
+        (F.avg(y) - slope * F.avg(x)).alias("intercept"),
         F.min(x).alias("x_min"),
         F.max(x).alias("x_max"),
     )
