@@ -14,17 +14,14 @@ from pyspark.sql import functions as F
 
 from civitas.functions.text import strip_ws
 
-# Accepted spellings, as strict datetime patterns (a pattern must consume the whole text):
-# yyyy-MM-dd with optional ' HH:mm', ':ss' and a 1-9 digit fraction, 'T' allowed for the space;
-# yyyyMMdd; a bare year (1 January 00:00); a/b/yyyy with optional ' HH:mm', month-first when
-# that gives a valid date (a <= 12), else day-first.
-ISO_PATTERN = "yyyy-MM-dd[ HH:mm[:ss[.SSSSSSSSS]]]"
-ISO_T_PATTERN = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]"
-COMPACT_PATTERN = "yyyyMMdd"
-YEAR_PATTERN = "yyyy"
-MONTH_FIRST_PATTERN = "M/d/yyyy[ HH:mm]"
-DAY_FIRST_PATTERN = "d/M/yyyy[ HH:mm]"
-DATE_PATTERNS = (ISO_PATTERN, ISO_T_PATTERN, COMPACT_PATTERN, YEAR_PATTERN, MONTH_FIRST_PATTERN, DAY_FIRST_PATTERN)
+# Accepted spellings: yyyy-MM-dd with optional ' HH:mm', ':ss' and a 1-9 digit fraction ('T'
+# may replace the space); yyyyMMdd; a bare year (1 January 00:00); a/b/yyyy with optional
+# ' HH:mm', month-first when a <= 12, else day-first.  Each is recognised by its shape.
+ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
+ISO_T_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
+COMPACT_SHAPE = r"^\d{8}$"
+YEAR_SHAPE = r"^\d{4}$"
+SLASH_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4}( \d{2}:\d{2})?$"
 
 # Months of the rainy season used as a model feature.
 RAINY_MONTHS: tuple[int, ...] = (4, 5, 6, 7, 8)
@@ -39,9 +36,29 @@ def _col(c: Column | str) -> Column:
 
 def parse_stripped_ts(s: Column | str) -> Column:
     """Parse a date text that is already stripped; unknown spellings and impossible dates
-    (30 February, month 31) give null."""
+    (30 February, month 31, hour 24) give null.
+
+    The shape is recognised first; every shape is then rewritten as 'yyyy-MM-dd HH:mm...'
+    and read by Spark's own timestamp cast, which validates the calendar without building a
+    formatter or raising per failed value.
+    """
     text = _col(s)
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(p)) for p in DATE_PATTERNS])
+    parts = F.split(text, "[/ ]")
+    a = F.get(parts, 0).try_cast("int")
+    b = F.get(parts, 1).try_cast("int")
+    month = F.when(a <= 12, a).otherwise(b)
+    day = F.when(a <= 12, b).otherwise(a)
+    slash_iso = F.concat(
+        F.get(parts, 2), F.lit("-"), F.lpad(month.cast("string"), 2, "0"), F.lit("-"),
+        F.lpad(day.cast("string"), 2, "0"), F.lit(" "), F.coalesce(F.get(parts, 3), F.lit("00:00")),
+    )
+    compact_iso = F.concat(F.substring(text, 1, 4), F.lit("-"), F.substring(text, 5, 2), F.lit("-"), F.substring(text, 7, 2))
+    return (
+        F.when(text.rlike(ISO_SHAPE) | text.rlike(ISO_T_SHAPE), text.try_cast("timestamp"))
+        .when(text.rlike(COMPACT_SHAPE), compact_iso.try_cast("timestamp"))
+        .when(text.rlike(YEAR_SHAPE), F.concat(text, F.lit("-01-01")).try_cast("timestamp"))
+        .when(text.rlike(SLASH_SHAPE), slash_iso.try_cast("timestamp"))
+    )
 
 
 def parse_mixed_ts(c: Column | str) -> Column:

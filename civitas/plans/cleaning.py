@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,6 +49,30 @@ def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, RAW_TABLE)
 
 
+_KEPT: dict = {}
+
+
+def kept_table(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
+    """A table derived from the raw tickets, built once per session and raw table state and
+    kept (memory, spilling to disk) for all later queries; lost blocks are rebuilt from the plan."""
+    path = tables.table_path(data_dir, RAW_TABLE)
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), name, tables.content_signature(spark, path))
+    if key not in _KEPT:
+        _KEPT[key] = build().persist(StorageLevel.MEMORY_AND_DISK)
+    return _KEPT[key]
+
+
+def kept_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning pass over a data folder's raw tickets, done once per session: every
+    cleaned table, training set and the dashboard table derive from it."""
+    return kept_table(spark, data_dir, "base", lambda: cleaned_base(read_raw(spark, data_dir)))
+
+
+def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned tickets of a data folder, kept for the descriptive figures."""
+    return clean_of(kept_base(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------- builders
 
 
@@ -77,12 +102,28 @@ def _stripped(raw: DataFrame, *cols: str) -> DataFrame:
     )
 
 
+CLEAN_COLUMNS = (
+    "source_file", "demand_ts", "last_status_ts", "area", "category", "service", "street", "status",
+    "latitude", "longitude", "year_month", "month", "weekday_name",
+)
+
+
 def clean(raw: DataFrame) -> DataFrame:
     """The cleaned ticket table: rows whose opening date parses, repeated rows kept.
 
     Text is stripped of Unicode white space and upper-cased; categories and statuses are
     merged into their families; service and street also lose their accents.
     """
+    return clean_of(cleaned_base(raw))
+
+
+def clean_of(base: DataFrame) -> DataFrame:
+    return base.select(*CLEAN_COLUMNS)
+
+
+def cleaned_base(raw: DataFrame) -> DataFrame:
+    """The cleaned columns plus ``status_text``, the status stripped and upper-cased but not
+    merged (the resolution training set selects on it)."""
     text_cols = ["source_file", "bairro", "gruposervico_descricao", "servico_descricao", "logradouro", "situacao"]
     coords = [c for c in ("latitude", "longitude") if c in raw.columns]
     staged = _stripped(raw, *text_cols, *coords)
@@ -96,6 +137,7 @@ def clean(raw: DataFrame) -> DataFrame:
             X.normalise_name("servico_descricao").alias("service"),
             X.normalise_name("logradouro").alias("street"),
             X.clean_status("situacao").alias("status"),
+            X.clean_text("situacao").alias("status_text"),
             _coordinate(raw, "latitude"),
             _coordinate(raw, "longitude"),
         )
@@ -113,8 +155,12 @@ def clean(raw: DataFrame) -> DataFrame:
 def bottleneck_rows(raw: DataFrame) -> DataFrame:
     """Bottleneck training rows: opening date, area, category, status present; target 1 when
     the status is a waiting state."""
+    return bottleneck_rows_of(cleaned_base(raw))
+
+
+def bottleneck_rows_of(base: DataFrame) -> DataFrame:
     return (
-        clean(raw)
+        base
         .where(F.col("area").isNotNull() & F.col("category").isNotNull() & F.col("status").isNotNull())
         .select(
             "demand_ts",
@@ -133,22 +179,18 @@ def resolution_candidates(raw: DataFrame) -> DataFrame:
 
     The status is stripped and upper-cased only (not merged), and must be exactly 'ATENDIDA'.
     """
-    return (
-        _stripped(raw, "bairro", "gruposervico_descricao", "situacao").select(
-            D.parse_stripped_ts("_dd").alias("demand_ts"),
-            D.parse_stripped_ts("_du").alias("last_status_ts"),
-            X.clean_text("bairro").alias("area"),
-            X.clean_category("gruposervico_descricao").alias("category"),
-            X.clean_text("situacao").alias("status"),
-        )
-        .where(
-            F.col("demand_ts").isNotNull()
-            & F.col("last_status_ts").isNotNull()
-            & F.col("area").isNotNull()
-            & F.col("category").isNotNull()
-            & (F.col("status") == F.lit(X.RESOLVED_STATUS))
-        )
-        .withColumn("days", D.whole_days("last_status_ts", "demand_ts"))
+    return resolution_candidates_of(cleaned_base(raw))
+
+
+def resolution_candidates_of(base: DataFrame) -> DataFrame:
+    return base.where(
+        F.col("last_status_ts").isNotNull()
+        & F.col("area").isNotNull()
+        & F.col("category").isNotNull()
+        & (F.col("status_text") == F.lit(X.RESOLVED_STATUS))
+    ).select(
+        "demand_ts", "last_status_ts", "area", "category", F.col("status_text").alias("status"),
+        D.whole_days("last_status_ts", "demand_ts").alias("days"),
     )
 
 
@@ -159,7 +201,10 @@ def day_limit(candidates: DataFrame, q: float = 0.9):
 
 def resolution_rows(raw: DataFrame, q: float = 0.9) -> DataFrame:
     """Resolution training rows: resolved tickets with 0 <= days <= the ``q`` quantile."""
-    cand = resolution_candidates(raw)
+    return resolution_rows_of(resolution_candidates(raw), q)
+
+
+def resolution_rows_of(cand: DataFrame, q: float = 0.9) -> DataFrame:
     limit = day_limit(cand, q)
     return cand.where((F.col("days") >= 0) & (F.col("days") <= limit)).select(
         "demand_ts",
@@ -176,7 +221,10 @@ def resolution_rows(raw: DataFrame, q: float = 0.9) -> DataFrame:
 
 def day_limit_summary(raw: DataFrame, q: float = 0.9) -> DataFrame:
     """One row: candidates ``n``, the day ``limit`` and the rows ``kept`` under it."""
-    cand = resolution_candidates(raw)
+    return day_limit_summary_of(resolution_candidates(raw), q)
+
+
+def day_limit_summary_of(cand: DataFrame, q: float = 0.9) -> DataFrame:
     limit = day_limit(cand, q)
     return cand.agg(
         F.count(F.lit(1)).alias("n"),
@@ -197,10 +245,13 @@ def natural_key_groups(cleaned: DataFrame, keys: Sequence[str] = ("demand_ts", "
 def enriched(raw: DataFrame, years: tuple[int, int] = DASHBOARD_YEARS) -> DataFrame:
     """The dashboard table: bottleneck rows of the given years with last-status date, service
     and street of one cleaned row of the same natural key, and repaired category names."""
+    return enriched_of(cleaned_base(raw), years)
+
+
+def enriched_of(base: DataFrame, years: tuple[int, int] = DASHBOARD_YEARS) -> DataFrame:
     lo, hi = years
-    left = bottleneck_rows(raw)
-    left = left.where(F.year("demand_ts").between(lo, hi))
-    right = natural_key_groups(clean(raw)).drop("rows")
+    left = bottleneck_rows_of(base).where(F.year("demand_ts").between(lo, hi))
+    right = natural_key_groups(base).drop("rows")
     keys = ["demand_ts", "area", "category"]
     cond = None
     for k in keys:
@@ -222,10 +273,10 @@ def enriched(raw: DataFrame, years: tuple[int, int] = DASHBOARD_YEARS) -> DataFr
     )
 
 
-def calendar_feature_rows(raw: DataFrame, rainy_months=D.RAINY_MONTHS) -> DataFrame:
+def calendar_feature_rows(base: DataFrame, rainy_months=D.RAINY_MONTHS) -> DataFrame:
     """Model calendar features of every bottleneck row."""
     cal = D.calendar_columns("demand_ts", rainy_months)
-    return bottleneck_rows(raw).select("demand_ts", *[cal[k].alias(k) for k in
+    return bottleneck_rows_of(base).select("demand_ts", *[cal[k].alias(k) for k in
                                                       ("year", "month", "day_of_month", "weekday_num", "quarter", "iso_week", "rainy")])
 
 
@@ -239,19 +290,17 @@ def _output(spark: SparkSession, out_dir: str | None, name: str) -> str:
 def clean_tickets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the cleaned ticket table and return it; logs the rows dropped for lacking an
     opening date."""
-    raw = read_raw(spark, data_dir)
-    obs = Observation("clean_tickets")
-    observed = raw.observe(obs, F.count(F.lit(1)).alias("raw_rows"),
-                           F.count_if(D.parse_mixed_ts("data_demanda").isNull()).alias("dropped"))
-    version = tables.write_version(clean(observed), _output(spark, out_dir, "tickets_clean"))
-    metrics = obs.get
-    log.info("cleaned tickets: %s raw rows, %s dropped without an opening date", metrics["raw_rows"], metrics["dropped"])
-    return spark.read.parquet(version)
+    raw_rows = read_raw(spark, data_dir).count()
+    version = tables.write_version(cleaned_table(spark, data_dir), _output(spark, out_dir, "tickets_clean"))
+    written = spark.read.parquet(version)
+    kept = written.count()
+    log.info("cleaned tickets: %s raw rows, %s dropped without an opening date", raw_rows, raw_rows - kept)
+    return written
 
 
 def build_train_bottleneck(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the bottleneck training set as a new version; logs the rows written."""
-    return write_bottleneck(spark, bottleneck_rows(read_raw(spark, data_dir)), out_dir)
+    return write_bottleneck(spark, bottleneck_rows_of(kept_base(spark, data_dir)), out_dir)
 
 
 def write_bottleneck(spark: SparkSession, rows: DataFrame, out_dir: str | None) -> DataFrame:
@@ -263,28 +312,32 @@ def write_bottleneck(spark: SparkSession, rows: DataFrame, out_dir: str | None)
 
 def build_train_resolution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the days-to-resolve training set as a new version; logs the day limit used."""
-    return write_resolution(spark, read_raw(spark, data_dir), out_dir)
+    return write_resolution(spark, resolution_candidates_of(kept_base(spark, data_dir)), out_dir)
 
 
-def write_resolution(spark: SparkSession, raw: DataFrame, out_dir: str | None) -> DataFrame:
-    version = tables.write_version(resolution_rows(raw), _output(spark, out_dir, "train_resolution"))
-    summary = day_limit_summary(raw).first()
+def write_resolution(spark: SparkSession, candidates: DataFrame, out_dir: str | None) -> DataFrame:
+    # The candidates feed the limit, the written rows and the log line: compute them once.
+    cand = candidates.persist(StorageLevel.MEMORY_AND_DISK)
+    version = tables.write_version(resolution_rows_of(cand), _output(spark, out_dir, "train_resolution"))
+    summary = day_limit_summary_of(cand).first()
+    cand.unpersist()
     log.info("resolution training set: day limit %s over %s resolved tickets, %s kept",
              summary["limit"], summary["n"], summary["kept"])
     return spark.read.parquet(version)
 
 
 def resolution_day_limit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return day_limit_summary(read_raw(spark, data_dir))
+    return day_limit_summary_of(resolution_candidates_of(kept_base(spark, data_dir)))
 
 
 def enrich_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard table; a missing raw table gives an empty table with its columns."""
+    """The dashboard table, loaded once and kept for all dashboard queries; a missing raw
+    table gives an empty table with its columns."""
     path = tables.table_path(data_dir, RAW_TABLE)
     if not _path_exists(spark, path):
         log.warning("raw tickets missing at %s; dashboard table is empty", path)
         return spark.createDataFrame([], ENRICHED_SCHEMA)
-    return enriched(read_raw(spark, data_dir))
+    return kept_table(spark, data_dir, "dashboard", lambda: enriched_of(kept_base(spark, data_dir)))
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -296,7 +349,7 @@ def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def whole_days_between(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = clean(read_raw(spark, data_dir)).where(F.col("last_status_ts").isNotNull())
+    cleaned = cleaned_table(spark, data_dir).where(F.col("last_status_ts").isNotNull())
     return cleaned.select("demand_ts", "last_status_ts", D.whole_days("last_status_ts", "demand_ts").alias("days"))
 
 
@@ -336,16 +389,16 @@ def repair_mojibake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def abbreviate_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    areas = clean(read_raw(spark, data_dir)).where(F.col("area").isNotNull()).select("area").distinct()
+    areas = kept_base(spark, data_dir).where(F.col("area").isNotNull()).select("area").distinct()
     return areas.select("area", X.abbreviate("area").alias("short"))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar_feature_rows(read_raw(spark, data_dir))
+    return calendar_feature_rows(kept_base(spark, data_dir))
 
 
 def dedup_natural_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return natural_key_groups(clean(read_raw(spark, data_dir)))
+    return natural_key_groups(kept_base(spark, data_dir))
 
 
 def located_top_categories(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -207,7 +207,7 @@ def distinct_choices_of(dashboard: DataFrame) -> DataFrame:
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.clean(C.read_raw(spark, data_dir))
+    return C.cleaned_table(spark, data_dir)
 
 
 def _dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +59,9 @@ def preprocess_exports(spark: SparkSession, data_dir: str, out_dir: str | None =
     E.check_loadable(lines)
     parsed = E.parse_export_lines(lines)
     log_ingest(lines, parsed)
-    raw = as_raw_tickets(parsed)
-    bottleneck = C.write_bottleneck(spark, C.bottleneck_rows(raw), out_dir)
-    C.write_resolution(spark, raw, out_dir)
+    # One cleaning pass feeds both training sets.
+    base = C.cleaned_base(as_raw_tickets(parsed)).persist(StorageLevel.MEMORY_AND_DISK)
+    bottleneck = C.write_bottleneck(spark, C.bottleneck_rows_of(base), out_dir)
+    C.write_resolution(spark, C.resolution_candidates_of(base), out_dir)
+    base.unpersist()
     return bottleneck

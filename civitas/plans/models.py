@@ -276,7 +276,8 @@ def validated(requests: DataFrame, bottleneck: DataFrame, resolution: DataFrame)
 def validate_score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reason each request cannot be scored; rejected and valid requests are written apart."""
     raw = C.read_raw(spark, data_dir)
-    checked = validated(read_requests(spark, data_dir), C.bottleneck_rows(raw), C.resolution_rows(raw))
+    # One row per request; materialised once for the two written parts and the result.
+    checked = validated(read_requests(spark, data_dir), C.bottleneck_rows(raw), C.resolution_rows(raw)).checkpoint()
     base = f"{out_dir.rstrip('/')}/requests" if out_dir else work_path(spark, "requests")
     tables.write_version(checked.where(F.col("reason").isNotNull()), f"{base}/rejected")
     tables.write_version(checked.where(F.col("reason").isNull()), f"{base}/valid")
@@ -309,7 +310,7 @@ def score_requests_batch(spark: SparkSession, data_dir: str, out_dir: str | None
     written apart with their reason."""
     prep = Prepared(spark, data_dir)
     clf, reg, dicts = shipped_models(prep, out_dir)
-    checked = validated(read_requests(spark, data_dir), prep.bottleneck, prep.resolution)
+    checked = validated(read_requests(spark, data_dir), prep.bottleneck, prep.resolution).checkpoint()
     base = f"{out_dir.rstrip('/')}/requests" if out_dir else work_path(spark, "requests")
     tables.write_version(checked.where(F.col("reason").isNotNull()), f"{base}/rejected")
     return score(checked, clf, reg, dicts)

@@ -78,3 +78,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def content_signature(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """(bytes, files, latest modification time) of a file or folder: changes when its content does."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return (0, 0, 0)
+    summary = fs.getContentSummary(hpath)
+    latest = 0
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        latest = max(latest, files.next().getModificationTime())
+    return (int(summary.getLength()), int(summary.getFileCount()), int(latest))
