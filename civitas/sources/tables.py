@@ -24,8 +24,22 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One Parquet table of a data folder, by name."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """One Parquet table of a data folder, by name, spread over the cluster's cores."""
+    return spread(spark.read.parquet(table_path(data_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` split over at least as many partitions as the cluster has cores.
+
+    A Parquet file with one row group is one split, so a small table would otherwise run
+    every per-row step in a single task.  A large scan already has more splits than cores
+    and is returned unchanged, so it never pays an extra shuffle.  Filters and column
+    pruning still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
