@@ -26,14 +26,30 @@ def average_ranks(df: DataFrame, col: str, name: str = "rank") -> DataFrame:
 
 
 def with_ranks(df: DataFrame, cols: Sequence[str], suffix: str = "__rank") -> DataFrame:
-    """Attach the average rank of every column in ``cols`` (rows with a null in any are dropped)."""
-    # Ranking makes one pass per column: materialise the rows once instead of recomputing
-    # their plan for every column.
-    complete = df.select(*df.columns).dropna(subset=list(cols)).checkpoint()
+    """Attach the average rank of every column in ``cols`` (rows with a null in any are dropped).
+
+    All columns are ranked in one pass: the values are stacked as ``(column, value)``, counted
+    per distinct pair (partial counts on the map side), and one running sum over the counts in
+    ``(column, value)`` order gives the rows before each value.  Every kept row is complete, so
+    column ``i`` starts after ``i * rows`` stacked rows.
+    """
+    cols = list(cols)
+    # The rows are read twice (counting and joining the ranks back): materialise them once.
+    complete = df.select(*df.columns).dropna(subset=cols).checkpoint()
+    stacked = complete.select(
+        F.explode(F.array(*[F.struct(F.lit(i).alias("_c"), F.col(c).cast("double").alias("_v")) for i, c in enumerate(cols)]))
+        .alias("_p")
+    ).select("_p.*")
+    counts = stacked.groupBy("_c", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    before = exclusive_running_sum(counts, ["_c", "_v"], "_n", "_before")
+    rows = complete.count()
+    ranks = before.select(
+        "_c", "_v", (F.col("_before") - F.col("_c") * F.lit(rows) + (F.col("_n") + F.lit(1)) / F.lit(2.0)).alias("_r")
+    ).checkpoint()
     out = complete
-    for c in cols:
-        ranks = average_ranks(complete, c, c + suffix)
-        out = out.join(ranks, c)
+    for i, c in enumerate(cols):
+        one = ranks.where(F.col("_c") == i).select(F.col("_v").alias("_key"), F.col("_r").alias(c + suffix))
+        out = out.join(one, out[c].cast("double") == one["_key"]).drop("_key")
     return out
 
 
