@@ -148,3 +148,25 @@ def cluster_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     a = kmeans_area_clusters(spark, data_dir).withColumnRenamed("cluster", "kmeans_cluster")
     b = bisecting_area_clusters(spark, data_dir).withColumnRenamed("cluster", "bisecting_cluster")
     return K.agreement(a, b, "area", "kmeans_cluster", "bisecting_cluster")
+
+
+def _spearman_sql(source: str, cols: tuple[str, ...]) -> str:
+    """Long-form Spearman matrix in DuckDB: average ranks from window counts, then ``corr``."""
+    ranks = ", ".join(
+        f"(count(*) OVER (ORDER BY {c} RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+        f" - (count(*) OVER (PARTITION BY {c}) - 1) / 2.0) AS r_{c}"
+        for c in cols
+    )
+    keep = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+    pairs = " UNION ALL ".join(
+        f"SELECT '{x}' AS x, '{y}' AS y, 1.0::DOUBLE AS rho"
+        if x == y
+        else f"SELECT '{x}' AS x, '{y}' AS y, CASE WHEN var_pop(r_{x}) > 0 AND var_pop(r_{y}) > 0 THEN corr(r_{x}, r_{y}) END AS rho FROM r"
+        for x in cols
+        for y in cols
+    )
+    return f"WITH r AS (SELECT {ranks} FROM ({source}) s WHERE {keep}) {pairs}"
+
+
+# Spearman matrix of the area profile's volume, backlog and rates.
+SPEARMAN_AREA_METRICS_SQL = _spearman_sql(G.AREA_PROFILE_SQL, AREA_METRICS)

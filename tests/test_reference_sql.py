@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from civitas.plans import cleaning, figures
+from civitas.plans import areas, cleaning, figures
 
 CASES = [
     (cleaning, "parse_mixed_dates", "PARSE_MIXED_DATES_SQL"),
@@ -39,6 +39,7 @@ CASES = [
     (figures, "year_volume_summary", "YEAR_VOLUME_SUMMARY_SQL"),
     (figures, "category_after_date", "CATEGORY_AFTER_DATE_SQL"),
     (figures, "area_backlog_vs_others", "AREA_BACKLOG_VS_OTHERS_SQL"),
+    (areas, "spearman_area_metrics", "SPEARMAN_AREA_METRICS_SQL"),
 ]
 
 
