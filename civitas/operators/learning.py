@@ -108,15 +108,23 @@ def feature_rows(
 # ---------------------------------------------------------------------------- models
 
 
+# How trees are grown, not what they learn: node ids kept beside the rows instead of
+# shipping the trees to every task, checkpointed every 10 levels or rounds so a lost
+# executor replays little.  The per-task node-statistics budget stays at Spark's 256 MB,
+# which holds about ten thousand nodes of these features and bins per pass and stays
+# safe with many concurrent tasks per executor.
+TREE_RUN = {"maxMemoryInMB": 256, "cacheNodeIds": True, "checkpointInterval": 10}
+
+
 def classifier(kind: str, seed: int = SEED, n_rows: int | None = None, **overrides):
     """The classifier families compared for the bottleneck task."""
     if kind == "boosted_trees":
-        est = GBTClassifier(maxIter=100, maxDepth=6, stepSize=0.3, maxBins=128, seed=seed)
+        est = GBTClassifier(maxIter=100, maxDepth=6, stepSize=0.3, maxBins=128, seed=seed, **TREE_RUN)
     elif kind == "random_forest":
         est = RandomForestClassifier(numTrees=100, maxDepth=DEEP, featureSubsetStrategy="sqrt", maxBins=128,
-                                     seed=seed, maxMemoryInMB=1024)
+                                     seed=seed, **TREE_RUN)
     elif kind == "decision_tree":
-        est = DecisionTreeClassifier(maxDepth=DEEP, maxBins=128, seed=seed, maxMemoryInMB=1024)
+        est = DecisionTreeClassifier(maxDepth=DEEP, maxBins=128, seed=seed, **TREE_RUN)
     elif kind == "logistic_regression":
         # An L2 penalty of strength 1 on the summed loss, expressed per row as Spark scales it.
         reg = 1.0 / n_rows if n_rows else 0.0
@@ -131,13 +139,13 @@ def regressor(kind: str, seed: int = SEED, **overrides):
     if kind == "random_forest":
         # Nodes of fewer than about 15 rows are not split: children keep at least 8 rows.
         est = RandomForestRegressor(numTrees=150, maxDepth=15, minInstancesPerNode=8, featureSubsetStrategy="all",
-                                    maxBins=128, seed=seed, maxMemoryInMB=1024)
+                                    maxBins=128, seed=seed, **TREE_RUN)
     elif kind == "decision_tree":
-        est = DecisionTreeRegressor(maxDepth=DEEP, maxBins=128, seed=seed, maxMemoryInMB=1024)
+        est = DecisionTreeRegressor(maxDepth=DEEP, maxBins=128, seed=seed, **TREE_RUN)
     elif kind == "linear_regression":
         est = LinearRegression(regParam=0.0)
     elif kind == "boosted_trees":
-        est = GBTRegressor(maxIter=150, maxDepth=15, stepSize=0.3, maxBins=128, seed=seed, maxMemoryInMB=1024)
+        est = GBTRegressor(maxIter=150, maxDepth=15, stepSize=0.3, maxBins=128, seed=seed, **TREE_RUN)
     else:
         raise ValueError(f"unknown regressor {kind}")
     return est.setParams(**overrides) if overrides else est
