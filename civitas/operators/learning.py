@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitas.functions import dates as D
-from civitas.operators.relational import row_positions
+from civitas.operators.relational import exclusive_running_sum, row_positions
 
 SEED = 42
 TEST_FRACTION = 0.2
@@ -43,9 +43,26 @@ DEEP = 30
 def fit_dictionary(df: DataFrame, col: str, name: str) -> DataFrame:
     """``(dictionary, value, code)``: every distinct non-null value and its position 0..n-1
     in ascending code-point order."""
-    values = df.where(F.col(col).isNotNull()).select(F.col(col).alias("value")).distinct()
-    placed = row_positions(values, ["value"], "_pos")
-    return placed.select(F.lit(name).alias("dictionary"), "value", (F.col("_pos") - 1).cast("int").alias("code"))
+    return fit_dictionaries([(df, col, name)])
+
+
+def fit_dictionaries(sources: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
+    """Several dictionaries ``(dictionary, value, code)`` fitted in one pass.
+
+    The distinct non-null values of every ``(table, column, dictionary name)`` are stacked and
+    placed by one running count in ``(dictionary, value)`` order; each dictionary's codes then
+    start at 0 by subtracting the count before its first value.
+    """
+    stacked = None
+    for df, col, name in sources:
+        part = df.where(F.col(col).isNotNull()).select(F.lit(name).alias("dictionary"), F.col(col).alias("value"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    placed = exclusive_running_sum(stacked.distinct(), ["dictionary", "value"], F.lit(1), "_before")
+    # One row per dictionary.
+    starts = placed.groupBy("dictionary").agg(F.min("_before").alias("_start"))
+    return placed.join(F.broadcast(starts), "dictionary").select(
+        "dictionary", "value", (F.col("_before") - F.col("_start")).cast("int").alias("code")
+    )
 
 
 def encode(df: DataFrame, dictionary: DataFrame, col: str, code_col: str) -> DataFrame:

@@ -14,7 +14,7 @@ from civitas.functions import dates as D
 from civitas.operators import clustering as K
 from civitas.operators import relational as R
 from civitas.operators import stats as S
-from civitas.operators.learning import fit_dictionary
+from civitas.operators.learning import fit_dictionaries
 from civitas.plans import cleaning as C
 from civitas.plans import figures as G
 
@@ -46,8 +46,9 @@ def ticket_features_of(dashboard: DataFrame) -> DataFrame:
         "demand_ts", "area", "category", "bottleneck",
         *[cal[k].alias(k) for k in ("month", "day_of_month", "weekday_num", "quarter", "iso_week", "rainy")],
     ).checkpoint()
-    areas = fit_dictionary(rows, "area", "area").select(F.col("value").alias("area"), F.col("code").alias("area_code"))
-    cats = fit_dictionary(rows, "category", "category").select(F.col("value").alias("category"), F.col("code").alias("category_code"))
+    codes = fit_dictionaries([(rows, "area", "area"), (rows, "category", "category")])
+    areas = codes.where(F.col("dictionary") == "area").select(F.col("value").alias("area"), F.col("code").alias("area_code"))
+    cats = codes.where(F.col("dictionary") == "category").select(F.col("value").alias("category"), F.col("code").alias("category_code"))
     return rows.join(areas, "area", "left").join(cats, "category", "left")
 
 

@@ -47,16 +47,14 @@ SPLIT_COLS_RESOLUTION = ("demand_ts", "last_status_ts", "area", "category", "sta
 
 def dictionaries_of(bottleneck: DataFrame, resolution: DataFrame) -> DataFrame:
     """The four label dictionaries: area and category codes of each training set."""
-    parts = [
-        L.fit_dictionary(bottleneck, "area", "bottleneck_area"),
-        L.fit_dictionary(bottleneck, "category", "bottleneck_category"),
-        L.fit_dictionary(resolution, "area", "resolution_area"),
-        L.fit_dictionary(resolution, "category", "resolution_category"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return L.fit_dictionaries(
+        [
+            (bottleneck, "area", "bottleneck_area"),
+            (bottleneck, "category", "bottleneck_category"),
+            (resolution, "area", "resolution_area"),
+            (resolution, "category", "resolution_category"),
+        ]
+    )
 
 
 def _dict(dicts: DataFrame, name: str) -> DataFrame:

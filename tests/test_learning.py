@@ -41,6 +41,15 @@ def test_dictionary_codes_follow_code_point_order(spark):
     assert got == [("B", 0), ("a", 1), ("b", 2), ("Á", 3)]
 
 
+def test_dictionaries_fitted_together_each_start_at_zero(spark):
+    left = spark.createDataFrame([(v,) for v in ["z", "m", None, "m", "a"]], "v string")
+    right = spark.createDataFrame([(v,) for v in ["m", "c", "c", "b"]], "w string")
+    got = sorted((r["dictionary"], r["value"], r["code"]) for r in L.fit_dictionaries([(left, "v", "l"), (right, "w", "r")]).collect())
+    assert got == [("l", "a", 0), ("l", "m", 1), ("l", "z", 2), ("r", "b", 0), ("r", "c", 1), ("r", "m", 2)]
+    alone = sorted((r["dictionary"], r["value"], r["code"]) for r in L.fit_dictionary(right, "w", "r").collect())
+    assert alone == [g for g in got if g[0] == "r"]
+
+
 def brute_report(pairs):
     out = {}
     for c in (0, 1):
