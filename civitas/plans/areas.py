@@ -171,3 +171,12 @@ def _spearman_sql(source: str, cols: tuple[str, ...]) -> str:
 
 # Spearman matrix of the area profile's volume, backlog and rates.
 SPEARMAN_AREA_METRICS_SQL = _spearman_sql(G.AREA_PROFILE_SQL, AREA_METRICS)
+
+# Volume and backlog rate of each profiled area as z-scores (population standard deviation;
+# a constant column gives 0).
+STANDARDISE_AREA_METRICS_SQL = f"""
+SELECT area, volume, backlog_pct,
+       CASE WHEN stddev_pop(volume) OVER () > 0 THEN (volume - avg(volume) OVER ()) / stddev_pop(volume) OVER () ELSE 0.0 END AS z_volume,
+       CASE WHEN stddev_pop(backlog_pct) OVER () > 0 THEN (backlog_pct - avg(backlog_pct) OVER ()) / stddev_pop(backlog_pct) OVER () ELSE 0.0 END AS z_rate
+FROM ({G.AREA_PROFILE_SQL}) p
+"""

@@ -40,6 +40,7 @@ CASES = [
     (figures, "category_after_date", "CATEGORY_AFTER_DATE_SQL"),
     (figures, "area_backlog_vs_others", "AREA_BACKLOG_VS_OTHERS_SQL"),
     (areas, "spearman_area_metrics", "SPEARMAN_AREA_METRICS_SQL"),
+    (areas, "standardise_area_metrics", "STANDARDISE_AREA_METRICS_SQL"),
 ]
 
 
