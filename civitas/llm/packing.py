@@ -11,13 +11,11 @@ import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain, pairwise
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,69 +29,70 @@ END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
 
 
-#: Words that the quick way handles: letters, digits and visible ASCII, of which case folding is plain.
-PLAIN = regex.compile(r"[\p{L}\p{N}!-~--Σİ]+", regex.V1)
+#: Texts with these go to the tokenizer whole: rare kinds of characters, special tokens, letters that lower-casing lengthens.
+UNUSUAL = r"[^\t\n\r\x20-\x7E\p{L}\p{N}\p{P}\p{S}]|<\||İ"
 
 
-class WordEncoder:
-    """Token ids of texts for a lower-casing BPE vocabulary with word ends, whose tokens never span white space.
+def gathered(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs ``data[start:stop]`` one after another, and where each of them lies in the result."""
+    ends = np.concatenate([[0], np.cumsum(stops - starts)])
+    return data[np.repeat(starts - ends[:-1], stops - starts) + np.arange(ends[-1])], ends
 
-    Each distinct word is encoded once while it is remembered: its parts (runs of letters, digits, signs) are
-    looked up, and the parts not seen before go to the tokenizer many at a time. Words with unusual characters
-    or special tokens go to it whole. ``most_words`` bounds the memory; beyond it the encoder remembers anew.
+
+class BatchEncoder:
+    """Token ids of many texts for a lower-casing BPE vocabulary with word ends, whose tokens never span white space.
+
+    The tokenizer sees each distinct word part (a run of letters or of signs, a digit) of a batch once; ids of
+    words and texts are put together from those. This costs about a third of encoding text by text.
     """
 
-    def __init__(self, vocabulary: str, most_words: int = 1_000_000) -> None:
-        self.tokenizer, self.most_words = Tokenizer.from_str(vocabulary), most_words
-        self.parts_of = regex.compile(json.loads(vocabulary)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        self.bare = Tokenizer.from_str(vocabulary)
+    def __init__(self, vocabulary: str) -> None:
+        self.tokenizer, self.bare = Tokenizer.from_str(vocabulary), Tokenizer.from_str(vocabulary)
         self.bare.normalizer = None
         self.bare.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        # The vocabulary's own pattern of word parts; runs of letters are what is left between the other parts.
+        pattern = json.loads(vocabulary)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.signs = "(" + pattern.replace(r"|[\p{L}]+", "") + ")"
         tokens = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(tokens.values()) + 1, dtype=bool)
         self.ends[[i for token, i in tokens.items() if token.endswith("</w>")]] = True
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-
-    def learn(self, words: set[str]) -> None:
-        split, whole = {}, []
-        for word in words:
-            if PLAIN.fullmatch(word) and "<|" not in word and is_normalized("NFC", word):
-                split[word] = self.parts_of(word.lower())
+
+    def parts(self, distinct: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the distinct parts, and where each part's ids end."""
+        lines = [" ".join(distinct[i : i + 500]) for i in range(0, len(distinct), 500)]
+        found = self.bare.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.concatenate([np.zeros(0, dtype="<u4"), *(np.array(line.ids, dtype="<u4") for line in found)])
+        return ids, np.concatenate([[0], np.flatnonzero(self.ends[ids]) + 1])
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers; nothing for a null text."""
+        texts = pc.fill_null(texts, "")
+        unusual = pc.match_substring_regex(texts, UNUSUAL).to_numpy(zero_copy_only=False)
+        unusual |= np.array([not is_normalized("NFC", text) for text in texts.to_pylist()], dtype=bool)
+        words = pc.utf8_split_whitespace(pc.utf8_lower(pc.if_else(pa.array(unusual), "", texts)))
+        word_codes = words.flatten().dictionary_encode()
+        parts = pc.utf8_split_whitespace(pc.replace_substring_regex(word_codes.dictionary, self.signs, r" \1 "))
+        part_codes = parts.flatten().dictionary_encode()
+        distinct = part_codes.dictionary.to_pylist()
+        ids, stops = self.parts([part for part in distinct if part])
+        if "" in distinct:
+            at = distinct.index("")
+            stops = np.insert(stops, at, stops[at])
+        codes = part_codes.indices.to_numpy()
+        ids, ends = gathered(ids, stops[codes], stops[codes + 1])
+        stops, codes, bounds = ends[parts.offsets.to_numpy()], word_codes.indices.to_numpy(), words.offsets.to_numpy()
+        for i in range(len(texts)):
+            if unusual[i]:
+                yield np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, dtype="<u4").tobytes()
             else:
-                whole.append(word)
-        new = list(set(chain.from_iterable(split.values())).difference(self.parts))
-        lines = [" ".join(new[i : i + 500]) for i in range(0, len(new), 500)]
-        encoded = self.bare.encode_batch_fast(lines, add_special_tokens=False)
-        ids = np.array([*chain.from_iterable(line.ids for line in encoded)], dtype="<u4")
-        stops = [0, *(4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()] if new else [0]
-        data = ids.tobytes()
-        self.parts.update(zip(new, (data[a:b] for a, b in pairwise(stops)), strict=True))
-        self.words.update((word, b"".join([self.parts[part] for part in parts])) for word, parts in split.items())
-        for word, found in zip(whole, self.tokenizer.encode_batch(whole, add_special_tokens=False), strict=True):
-            self.words[word] = np.array(found.ids, dtype="<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
-        words = text.replace("\n", " ").split(" ")
-        distinct = set(words)
-        if new := distinct.difference(self.words):
-            if len(self.words) + len(new) > self.most_words:
-                self.words, self.parts, new = {}, {}, distinct
-            self.learn(new)
-        return b"".join(map(self.words.__getitem__, words))
-
-
-@lru_cache(maxsize=1)
-def encoder(vocabulary: str) -> WordEncoder:
-    """The encoder of this worker process: tasks that run in it one after another share what it remembers."""
-    return WordEncoder(vocabulary)
+                own = codes[bounds[i] : bounds[i + 1]]
+                yield gathered(ids, stops[own], stops[own + 1])[0].tobytes()
 
 
 def best_fill(lengths: dict[int, int], capacity: int) -> list[int]:
     """Lengths (with repeats, as ``lengths`` counts them) whose sum comes closest to ``capacity`` from below."""
     within, reached, steps = (1 << (capacity + 1)) - 1, 1, []
-    for length in sorted(lengths, reverse=True):
+    for length in sorted((n for n in lengths if n <= capacity), reverse=True):
         for _ in range(min(lengths[length], capacity // length)):
             steps.append((length, reached))
             reached |= (reached << length) & within
@@ -114,16 +113,18 @@ class Packer:
         self.capacity, self.sequence = capacity, first_sequence
         self.waiting: dict[int, list[tuple]] = defaultdict(list)
         self.lengths: dict[int, int] = {}
-        self.count = 0
+        self.count = self.tokens = 0
 
     def put(self, piece: tuple) -> None:
         length = len(piece[2]) // 4
         self.waiting[length].append(piece)
         self.lengths[length] = self.lengths.get(length, 0) + 1
         self.count += 1
+        self.tokens += length
 
     def take(self, length: int) -> tuple:
         self.count -= 1
+        self.tokens -= length
         self.lengths[length] -= 1
         if not self.lengths[length]:
             del self.lengths[length]
@@ -147,7 +148,7 @@ class Packer:
 
     def fill(self, left: int = 0) -> Iterator[tuple]:
         """Full windows until at most ``left`` pieces, or less than a window, wait."""
-        while self.count > left and sum(k * n for k, n in self.lengths.items()) >= self.capacity:
+        while self.count > left and self.tokens >= self.capacity:
             pieces = [self.take(max(self.lengths))]
             room = self.capacity - len(pieces[0][2]) // 4
             for length in best_fill(self.lengths, room) if room else []:
@@ -167,15 +168,13 @@ class Packer:
     def finish(self) -> Iterator[tuple]:
         """All that waits: full windows, then the tail in windows of falling powers of two, which need no padding."""
         yield from self.fill()
-        tail = sum(k * n for k, n in self.lengths.items())
-        while tail:
-            size = room = 1 << (tail.bit_length() - 1)
+        while self.tokens:
+            room = 1 << (self.tokens.bit_length() - 1)
             pieces = []
             while room:
                 pieces.append(self.cut(min(room, max(self.lengths))))
                 room -= len(pieces[-1][2]) // 4
             yield from self.window(pieces)
-            tail -= size
 
 
 def pack_texts(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text: str = "text", capacity: int = CAPACITY, end_id: int = END_ID, pool: int = 4096) -> DataFrame:
@@ -195,7 +194,7 @@ def pack_texts(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text
     places = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(shared.value).encode
+        encoder = BatchEncoder(shared.value)
         packer = Packer(capacity, TaskContext.get().partitionId() << 32)
         rows: list[tuple] = []
 
@@ -204,8 +203,8 @@ def pack_texts(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], names)
 
         for batch in batches:
-            for name, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                rows += packer.add(name, encode(content.as_py() or "") + end)
+            for name, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1)), strict=True):
+                rows += packer.add(name, ids + end)
                 if packer.count > pool:
                     rows += packer.fill(pool // 2)
                 if len(rows) > pool:
