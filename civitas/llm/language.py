@@ -36,7 +36,7 @@ FAMILIES = {
 }
 FAMILY_OF = {language: family for family, languages in FAMILIES.items() for language in languages.split()}
 
-FEATURES = 1 << 16
+FEATURES = 1 << 14
 UNKNOWN = "und"
 #: Characters handled at once; a longer text is read in steps.
 STEP = 1 << 20
@@ -58,8 +58,8 @@ def trigrams(text: str) -> Iterator[np.ndarray]:
         codes = np.frombuffer(text[max(start - 2, 0) : start + STEP].encode("utf-32-le", "surrogatepass"), dtype="<u4")
         codes = np.concatenate([[np.uint32(32)], folded()[codes], [np.uint32(32)]]) if len(text) <= STEP else folded()[codes]
         a, b, c = codes[:-2], codes[1:-1], codes[2:]
-        hashes = (a * np.uint32(0x9E3779B1) + b * np.uint32(0x85EBCA77) + c * np.uint32(0xC2B2AE3D)) >> np.uint32(16)
-        yield hashes[(b != 32)]
+        hashes = (a * np.uint32(0x9E3779B1) + b * np.uint32(0x85EBCA77) + c * np.uint32(0xC2B2AE3D)) >> np.uint32(18)
+        yield hashes[b != 32]
 
 
 def profile(text: str) -> np.ndarray:
@@ -120,7 +120,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 400, text: str = "tex
     """A model of the languages in ``labelled``, from about ``per_language`` texts of each, chosen by hash.
 
     Rows with a null text or language are left out. The examples' profiles reach the driver, so their number
-    bounds its memory: languages times ``per_language`` times 256 KB.
+    bounds its memory: languages times ``per_language`` times 64 KB.
     """
     known = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
     counts = {row[0]: row[1] for row in known.groupBy(lang).count().collect()}
