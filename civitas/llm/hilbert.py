@@ -57,7 +57,7 @@ class Curves:
     projections: np.ndarray
     quantiles: np.ndarray
     shifts: np.ndarray
-    bounds: np.ndarray
+    bounds: list[np.ndarray]
 
     @classmethod
     def fit(cls, sample: np.ndarray, curves: int, ranges: int) -> Curves:
@@ -68,8 +68,10 @@ class Curves:
         center = sample.mean(axis=0)
         levels = np.linspace(0, 1, 257)
         quantiles = np.quantile(np.einsum("nd,cdk->cnk", sample - center, projections), levels, axis=1).transpose(1, 2, 0)
-        fitted = cls(center, projections, quantiles, random.random((curves, kept)) / 2, np.zeros((curves, ranges - 1), dtype=np.int64))
-        fitted.bounds = np.stack([np.quantile(fitted.keys(sample, c), np.arange(1, ranges) / ranges, method="nearest") for c in range(curves)])
+        fitted = cls(center, projections, quantiles, random.random((curves, kept)) / 2, [])
+        steps = np.arange(1, ranges) / ranges
+        # A key that fills several ranges is one bound, so that the ranges beside it stay neighbours.
+        fitted.bounds = [np.unique(np.quantile(fitted.keys(sample, curve), steps, method="nearest")) for curve in range(curves)]
         return fitted
 
     def keys(self, vectors: np.ndarray, curve: int) -> np.ndarray:
@@ -79,14 +81,9 @@ class Curves:
         spread = np.stack([np.interp(p, q, levels) for p, q in zip(places.T, self.quantiles[curve], strict=True)], axis=1)
         return hilbert_keys((spread + self.shifts[curve]) * ((1 << BITS) - 1), BITS)
 
-    def ranges(self, ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        """Each vector's range on each curve. Where one key fills several ranges, the id decides among them."""
-        found = np.zeros((len(ids), len(self.bounds)), dtype=np.int32)
-        for curve, bounds in enumerate(self.bounds):
-            keys = self.keys(vectors, curve)
-            first, last = np.searchsorted(bounds, keys, side="left"), np.searchsorted(bounds, keys, side="right")
-            found[:, curve] = first + ids * 2_654_435_761 % (1 << 32) % (last - first + 1)
-        return found
+    def ranges(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's range on each curve."""
+        return np.stack([np.searchsorted(bounds, self.keys(vectors, curve)) for curve, bounds in enumerate(self.bounds)], axis=1).astype(np.int32)
 
 
 def nearest_in_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
@@ -131,10 +128,10 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int, id_column: s
     shared = spark.sparkContext.broadcast(Curves.fit(sample, curves, ranges))
 
     @F.pandas_udf("array<int>")
-    def ranges_of(ids: pd.Series, vectors: pd.Series) -> pd.Series:
-        return pd.Series([*shared.value.ranges(ids.to_numpy(), np.stack(vectors).astype(np.float64))]) if len(ids) else pd.Series([], dtype=object)
+    def ranges_of(vectors: pd.Series) -> pd.Series:
+        return pd.Series([*shared.value.ranges(np.stack(vectors).astype(np.float64))]) if len(vectors) else pd.Series([], dtype=object)
 
-    placed = settled(valid.withColumn("ranges", ranges_of("id", "vector")))
+    placed = settled(valid.withColumn("ranges", ranges_of("vector")))
     first = Window.partitionBy("vector").orderBy("id")
     candidates = placed.withColumn("_copy", F.row_number().over(first)).where(F.col("_copy") <= k + 1)
     blocks = in_blocks(candidates.select("id", "vector", F.posexplode("ranges").alias("curve", "range")), "curve", "range", most=BLOCK_ROWS)

@@ -15,7 +15,7 @@ from civitas.llm.common import documents
 
 #: What counts as personal data, in Java's regular expressions; the first kind that fits wins.
 KINDS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.)+\p{L}{2,}",
+    "email": r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.)+\p{L}{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\d|\.\d)",
     "card": r"(?<![\d+.-])(?:[2-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,4}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5})(?!\d)",
     "phone": r"(?<![\p{L}\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)",
@@ -26,7 +26,8 @@ KINDS = {
     "man": r"(?<!\p{L})(?:Mr|Herr|Señor|Monsieur|Господин)\.?\s\p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+){0,2}",
     "woman": r"(?<!\p{L})(?:Mrs|Ms|Miss|Frau|Señora|Madame|Госпожа)\.?\s\p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+){0,2}",
 }
-ANY_KIND = "|".join(KINDS.values())
+#: All of it starts a word, or with a plus sign or bracket: one quick test spares most characters the others.
+ANY_KIND = r"(?:\b|(?=[+(]))(?:" + "|".join(KINDS.values()) + ")"
 
 #: Characters are exchanged within these groups only: digits, vowels, consonants, by case and script.
 ALPHABETS = [

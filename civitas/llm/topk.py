@@ -40,7 +40,7 @@ def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 def best_of_block(query: np.ndarray, at_least: float, limits: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The block's ``k`` best (scores, ids) of ``at_least`` or more; ``limits`` bounds each row's score from above."""
     scores, found = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    order = np.flatnonzero(limits >= at_least)
+    order = np.flatnonzero((limits >= at_least) & (limits > -np.inf))
     order = order[np.argsort(-limits[order])]
     step, start = 4 * k, 0
     while start < len(order):
