@@ -11,6 +11,8 @@ import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import pairwise
 from unicodedata import is_normalized
 
 import numpy as np
@@ -42,11 +44,13 @@ def gathered(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[n
 class BatchEncoder:
     """Token ids of many texts for a lower-casing BPE vocabulary with word ends, whose tokens never span white space.
 
-    The tokenizer sees each distinct word part (a run of letters or of signs, a digit) of a batch once; ids of
-    words and texts are put together from those. This costs about a third of encoding text by text.
+    The tokenizer sees each distinct word part (a run of letters or of signs, a digit) once while it is remembered;
+    ids of words and texts are put together from those. This costs about a third of encoding text by text.
+    ``most_parts`` bounds what is remembered, beside the parts of one batch.
     """
 
-    def __init__(self, vocabulary: str) -> None:
+    def __init__(self, vocabulary: str, most_parts: int = 700_000) -> None:
+        self.known, self.most_parts = {"": b""}, most_parts
         self.tokenizer, self.bare = Tokenizer.from_str(vocabulary), Tokenizer.from_str(vocabulary)
         self.bare.normalizer = None
         self.bare.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
@@ -58,26 +62,30 @@ class BatchEncoder:
         self.ends[[i for token, i in tokens.items() if token.endswith("</w>")]] = True
 
     def parts(self, distinct: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the distinct parts, and where each part's ids end."""
-        lines = [" ".join(distinct[i : i + 500]) for i in range(0, len(distinct), 500)]
-        found = self.bare.encode_batch_fast(lines, add_special_tokens=False)
-        ids = np.concatenate([np.zeros(0, dtype="<u4"), *(np.array(line.ids, dtype="<u4") for line in found)])
-        return ids, np.concatenate([[0], np.flatnonzero(self.ends[ids]) + 1])
+        """Ids of the distinct parts, and where each part's ids end. Parts of earlier batches are remembered."""
+        new = [part for part in distinct if part not in self.known]
+        if len(self.known) + len(new) > self.most_parts:
+            self.known, new = {"": b""}, [part for part in distinct if part]
+        for start in range(0, len(new), 8192):
+            some = new[start : start + 8192]
+            lines = [" ".join(some[i : i + 512]) for i in range(0, len(some), 512)]
+            found = self.bare.encode_batch_fast(lines, add_special_tokens=False)
+            ids = np.concatenate([np.array(line.ids, dtype="<u4") for line in found])
+            stops, data = [0, *(4 * np.flatnonzero(self.ends[ids]) + 4).tolist()], ids.tobytes()
+            self.known.update(zip(some, (data[a:b] for a, b in pairwise(stops)), strict=True))
+        runs = [self.known[part] for part in distinct]
+        return np.frombuffer(b"".join(runs), dtype="<u4"), np.concatenate([[0], np.cumsum([len(run) // 4 for run in runs])]).astype(np.int64)
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers; nothing for a null text."""
         texts = pc.fill_null(texts, "")
         unusual = pc.match_substring_regex(texts, UNUSUAL).to_numpy(zero_copy_only=False)
-        unusual |= np.array([not is_normalized("NFC", text) for text in texts.to_pylist()], dtype=bool)
+        unusual |= np.array([not is_normalized("NFC", text.as_py()) for text in texts], dtype=bool)
         words = pc.utf8_split_whitespace(pc.utf8_lower(pc.if_else(pa.array(unusual), "", texts)))
         word_codes = words.flatten().dictionary_encode()
         parts = pc.utf8_split_whitespace(pc.replace_substring_regex(word_codes.dictionary, self.signs, r" \1 "))
         part_codes = parts.flatten().dictionary_encode()
-        distinct = part_codes.dictionary.to_pylist()
-        ids, stops = self.parts([part for part in distinct if part])
-        if "" in distinct:
-            at = distinct.index("")
-            stops = np.insert(stops, at, stops[at])
+        ids, stops = self.parts(part_codes.dictionary.to_pylist())
         codes = part_codes.indices.to_numpy()
         ids, ends = gathered(ids, stops[codes], stops[codes + 1])
         stops, codes, bounds = ends[parts.offsets.to_numpy()], word_codes.indices.to_numpy(), words.offsets.to_numpy()
@@ -89,6 +97,12 @@ class BatchEncoder:
                 yield gathered(ids, stops[own], stops[own + 1])[0].tobytes()
 
 
+@lru_cache(maxsize=1)
+def encoder(vocabulary: str) -> BatchEncoder:
+    """The encoder of this worker process, which its tasks share."""
+    return BatchEncoder(vocabulary)
+
+
 def best_fill(lengths: dict[int, int], capacity: int) -> list[int]:
     """Lengths (with repeats, as ``lengths`` counts them) whose sum comes closest to ``capacity`` from below."""
     within, reached, steps = (1 << (capacity + 1)) - 1, 1, []
@@ -177,6 +191,13 @@ class Packer:
             yield from self.window(pieces)
 
 
+def slices(batch: pa.RecordBatch, most_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of about ``most_bytes`` of its second column, the texts; a longer text is a part of its own."""
+    filled = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)) // most_bytes
+    bounds = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(a, b - a) for a, b in pairwise(bounds))
+
+
 def pack_texts(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text: str = "text", capacity: int = CAPACITY, end_id: int = END_ID, pool: int = 4096) -> DataFrame:
     """The pieces of all documents in their sequences; a row per piece.
 
@@ -194,7 +215,7 @@ def pack_texts(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text
     places = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = BatchEncoder(shared.value)
+        encode = encoder(shared.value).encode
         packer = Packer(capacity, TaskContext.get().partitionId() << 32)
         rows: list[tuple] = []
 
@@ -202,8 +223,8 @@ def pack_texts(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text
             columns = zip(zip(*rows, strict=True), [batch.schema.types[0], *places], strict=True)
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], names)
 
-        for batch in batches:
-            for name, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1)), strict=True):
+        for batch in (part for whole in batches for part in slices(whole)):
+            for name, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1)), strict=True):
                 rows += packer.add(name, ids + end)
                 if packer.count > pool:
                     rows += packer.fill(pool // 2)
