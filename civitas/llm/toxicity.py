@@ -152,10 +152,11 @@ class ToxicityModel:
 
 
 def telling_terms(examples: DataFrame, least: int = 5, deviations: float = 6.0, most: int = MOST_TERMS) -> list[str]:
-    """Terms that toxic examples hold more, or less, often than chance explains; at most ``most``, the clearest.
+    """Terms that toxic examples hold more often than chance explains; at most ``most``, the clearest.
 
     ``examples``: text and toxic. A term must occur in ``least`` examples and lie ``deviations`` standard
-    deviations off the count expected of it.
+    deviations above the count expected of it, and half of its examples, or three times the usual share, must
+    be toxic. Equal texts count once, so a text with many copies doesn't make all its words telling.
     """
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, toxic = Counter(), Counter()
@@ -167,12 +168,13 @@ def telling_terms(examples: DataFrame, least: int = 5, deviations: float = 6.0,
                     toxic.update(terms)
         yield pd.DataFrame([(t, n, toxic[t]) for t, n in seen.items()], columns=["term", "texts", "toxic"])
 
+    examples = examples.dropDuplicates(["text"])
     total = examples.agg(F.count("*"), F.coalesce(F.avg("toxic"), F.lit(0.0))).first()
     share = min(max(total[1], 1e-9), 1 - 1e-9)
-    off = F.abs(F.col("toxic") - F.col("texts") * share) / F.sqrt(F.col("texts") * share * (1 - share))
+    off = (F.col("toxic") - F.col("texts") * share) / F.sqrt(F.col("texts") * share * (1 - share))
     counts = examples.select("text", "toxic").mapInPandas(counted, "term string, texts long, toxic long")
     counts = counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")).where(F.col("texts") >= least)
-    return [row[0] for row in counts.where(off > deviations).orderBy(off.desc(), "term").limit(most).select("term").collect()]
+    return [row[0] for row in counts.where((off > deviations) & (F.col("toxic") >= F.col("texts") * min(0.5, 3 * share))).orderBy(off.desc(), "term").limit(most).select("term").collect()]
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> ToxicityModel:
