@@ -87,9 +87,8 @@ def share_within(df: DataFrame, keys: Sequence[str], col: str, name: str = "perc
 
 
 def drop_latest(df: DataFrame, col: str) -> DataFrame:
-    """Remove the rows holding the largest value of ``col`` (a scalar subquery, no window)."""
-    latest = df.select(F.max(col)).scalar()
-    return df.where(F.col(col) < latest)
+    """Remove the rows holding the largest value of ``col``; ``df`` is aggregated, so it has few rows."""
+    return df.withColumn("_latest", F.max(col).over(Window.partitionBy())).where(F.col(col) < F.col("_latest")).drop("_latest")
 
 
 def distinct_sorted(df: DataFrame, col: str) -> DataFrame:

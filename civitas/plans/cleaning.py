@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from civitas.functions import dates as D
 from civitas.functions import text as X
@@ -62,15 +63,15 @@ def kept_table(spark: SparkSession, data_dir: str, name: str, build) -> DataFram
     return _KEPT[key]
 
 
-def kept_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaning pass over a data folder's raw tickets, done once per session: every
-    cleaned table, training set and the dashboard table derive from it."""
-    return kept_table(spark, data_dir, "base", lambda: cleaned_base(read_raw(spark, data_dir)))
+def base_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning pass over a data folder's raw tickets, planned anew for each job, so that a job
+    reads and cleans only the columns it uses."""
+    return cleaned_base(read_raw(spark, data_dir))
 
 
 def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned tickets of a data folder, kept for the descriptive figures."""
-    return clean_of(kept_base(spark, data_dir))
+    """The cleaned tickets of a data folder."""
+    return clean_of(base_table(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------- builders
@@ -249,27 +250,23 @@ def enriched(raw: DataFrame, years: tuple[int, int] = DASHBOARD_YEARS) -> DataFr
 
 
 def enriched_of(base: DataFrame, years: tuple[int, int] = DASHBOARD_YEARS) -> DataFrame:
-    lo, hi = years
-    left = bottleneck_rows_of(base).where(F.year("demand_ts").between(lo, hi))
-    right = natural_key_groups(base).drop("rows")
-    keys = ["demand_ts", "area", "category"]
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    joined = left.join(right, cond, "left")
-    return joined.select(
-        left["demand_ts"],
-        left["area"],
-        X.repair_mojibake(left["category"]).alias("category"),
-        left["status"],
-        left["bottleneck"],
-        left["month"],
-        F.year(left["demand_ts"]).alias("year"),
-        D.weekday_name(left["demand_ts"]).alias("weekday_name"),
-        right["last_status_ts"],
-        right["service"],
-        right["street"],
+    keys = Window.partitionBy("demand_ts", "area", "category")
+    picked = base.where(F.year("demand_ts").between(*years)).withColumn(
+        "_pick", F.min(F.struct("last_status_ts", "service", "street")).over(keys)
+    )
+    complete = F.col("area").isNotNull() & F.col("category").isNotNull() & F.col("status").isNotNull()
+    return picked.where(complete).select(
+        "demand_ts",
+        "area",
+        X.repair_mojibake("category").alias("category"),
+        "status",
+        X.is_backlog("status").cast("bigint").alias("bottleneck"),
+        "month",
+        F.year("demand_ts").alias("year"),
+        "weekday_name",
+        "_pick.last_status_ts",
+        "_pick.service",
+        "_pick.street",
     )
 
 
@@ -290,17 +287,18 @@ def _output(spark: SparkSession, out_dir: str | None, name: str) -> str:
 def clean_tickets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the cleaned ticket table and return it; logs the rows dropped for lacking an
     opening date."""
-    raw_rows = read_raw(spark, data_dir).count()
-    version = tables.write_version(cleaned_table(spark, data_dir), _output(spark, out_dir, "tickets_clean"))
-    written = spark.read.parquet(version)
-    kept = written.count()
-    log.info("cleaned tickets: %s raw rows, %s dropped without an opening date", raw_rows, raw_rows - kept)
-    return written
+    read, kept = Observation("rows read"), Observation("rows kept")
+    raw = read_raw(spark, data_dir).observe(read, F.count(F.lit(1)).alias("rows"))
+    rows = clean(raw).observe(kept, F.count(F.lit(1)).alias("rows"))
+    version = tables.write_version(rows, _output(spark, out_dir, "tickets_clean"))
+    total = read.get.get("rows", 0)
+    log.info("cleaned tickets: %s raw rows, %s dropped without an opening date", total, total - kept.get.get("rows", 0))
+    return spark.read.parquet(version)
 
 
 def build_train_bottleneck(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the bottleneck training set as a new version; logs the rows written."""
-    return write_bottleneck(spark, bottleneck_rows_of(kept_base(spark, data_dir)), out_dir)
+    return write_bottleneck(spark, bottleneck_rows_of(base_table(spark, data_dir)), out_dir)
 
 
 def write_bottleneck(spark: SparkSession, rows: DataFrame, out_dir: str | None) -> DataFrame:
@@ -312,7 +310,7 @@ def write_bottleneck(spark: SparkSession, rows: DataFrame, out_dir: str | None)
 
 def build_train_resolution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the days-to-resolve training set as a new version; logs the day limit used."""
-    return write_resolution(spark, resolution_candidates_of(kept_base(spark, data_dir)), out_dir)
+    return write_resolution(spark, resolution_candidates_of(base_table(spark, data_dir)), out_dir)
 
 
 def write_resolution(spark: SparkSession, candidates: DataFrame, out_dir: str | None) -> DataFrame:
@@ -327,7 +325,7 @@ def write_resolution(spark: SparkSession, candidates: DataFrame, out_dir: str |
 
 
 def resolution_day_limit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return day_limit_summary_of(resolution_candidates_of(kept_base(spark, data_dir)))
+    return day_limit_summary_of(resolution_candidates_of(base_table(spark, data_dir)))
 
 
 def enrich_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,7 +335,7 @@ def enrich_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     if not _path_exists(spark, path):
         log.warning("raw tickets missing at %s; dashboard table is empty", path)
         return spark.createDataFrame([], ENRICHED_SCHEMA)
-    return kept_table(spark, data_dir, "dashboard", lambda: enriched_of(kept_base(spark, data_dir)))
+    return kept_table(spark, data_dir, "dashboard", lambda: enriched_of(base_table(spark, data_dir)))
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -389,16 +387,16 @@ def repair_mojibake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def abbreviate_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    areas = kept_base(spark, data_dir).where(F.col("area").isNotNull()).select("area").distinct()
+    areas = base_table(spark, data_dir).where(F.col("area").isNotNull()).select("area").distinct()
     return areas.select("area", X.abbreviate("area").alias("short"))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar_feature_rows(kept_base(spark, data_dir))
+    return calendar_feature_rows(base_table(spark, data_dir))
 
 
 def dedup_natural_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return natural_key_groups(kept_base(spark, data_dir))
+    return natural_key_groups(base_table(spark, data_dir))
 
 
 def located_top_categories(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from civitas.functions import dates as D
 from civitas.functions import text as X
@@ -30,6 +31,11 @@ REPORTS_CATEGORY = "DENUNCIAS"
 MIN_AREA_VOLUME = 500
 
 
+def _wall_clock(moment: datetime) -> Column:
+    """``moment`` as a timestamp of the session, whatever the time zone of the machine."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp")
+
+
 def _in_years(df: DataFrame, years: Sequence[int] | None) -> DataFrame:
     if years is None:
         return df
@@ -41,7 +47,7 @@ def _in_years(df: DataFrame, years: Sequence[int] | None) -> DataFrame:
 
 def monthly_volume_of(cleaned: DataFrame, lo: datetime = MONTHLY_FROM, hi: datetime = MONTHLY_TO, drop_last: bool = True) -> DataFrame:
     counts = (
-        cleaned.where(F.col("demand_ts").between(F.lit(lo), F.lit(hi)))
+        cleaned.where(F.col("demand_ts").between(_wall_clock(lo), _wall_clock(hi)))
         .groupBy("year_month")
         .agg(F.count(F.lit(1)).alias("tickets"))
     )
@@ -66,9 +72,7 @@ def status_share_top_areas_of(cleaned: DataFrame, k: int = 5) -> DataFrame:
 
 
 def status_balance_of(cleaned: DataFrame) -> DataFrame:
-    counts = R.value_counts(cleaned, "status")
-    total = cleaned.where(F.col("status").isNotNull()).select(F.count(F.lit(1))).scalar()
-    return counts.select("status", "tickets", (F.col("tickets") / total * F.lit(100.0)).alias("percent"))
+    return R.share_within(R.value_counts(cleaned, "status"), [], "tickets").select("status", "tickets", "percent")
 
 
 def top_services_in_top_category_of(cleaned: DataFrame, k: int = 10) -> DataFrame:
@@ -86,9 +90,9 @@ def area_category_matrix_of(cleaned: DataFrame, k_areas: int = 10, k_categories:
 
 
 def backlog_queue_of(cleaned: DataFrame, years: Sequence[int] | None = None, category: str | None = None, k: int = 10) -> DataFrame:
-    rows = R.keep_top(_in_years(cleaned, years), "category", 5)
-    if category is not None:
-        rows = rows.where(F.col("category") == category)
+    """Areas with most waiting tickets in the five most frequent categories, or in ``category`` if given."""
+    rows = _in_years(cleaned, years)
+    rows = R.keep_top(rows, "category", 5) if category is None else rows.where(F.col("category") == category)
     waiting = rows.where(X.is_backlog("status"))
     return R.top_values(waiting, "area", k, name="backlog_tickets")
 
@@ -120,8 +124,6 @@ def slowest_categories_of(cleaned: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _rank_window(metric: str, key: str):
-    from pyspark.sql.window import Window
-
     return Window.orderBy(F.desc(metric), F.asc(key))
 
 
@@ -177,14 +179,16 @@ def area_backlog_vs_others_of(cleaned: DataFrame, category: str, areas: Sequence
 
 
 def category_after_date_of(cleaned: DataFrame, category: str, start: datetime) -> DataFrame:
-    rows = cleaned.where((F.col("category") == category) & (F.col("demand_ts") >= F.lit(start)))
+    rows = cleaned.where((F.col("category") == category) & (F.col("demand_ts") >= _wall_clock(start)))
     return rows.groupBy("year_month").agg(
         F.count(F.lit(1)).alias("tickets"), F.count_if(X.is_backlog("status")).alias("backlog")
     )
 
 
 def year_volume_of(dashboard: DataFrame) -> DataFrame:
-    counts = dashboard.rollup("year").agg(F.count(F.lit(1)).alias("tickets"))
+    """Tickets per year and in total (year null, there for an empty table too)."""
+    years = dashboard.groupBy("year").agg(F.count(F.lit(1)).alias("tickets"))
+    counts = years.unionByName(years.agg(F.lit(None).cast("int").alias("year"), F.coalesce(F.sum("tickets"), F.lit(0)).alias("tickets")))
     return counts.select("year", "tickets", X.thousands("tickets").alias("tickets_text"))
 
 
@@ -298,7 +302,7 @@ def area_backlog_vs_others(spark: SparkSession, data_dir: str, category: str | N
     frequent category and the area with the longest backlog queue."""
     cleaned = _clean(spark, data_dir)
     if category is None:
-        category = R.top_list(cleaned, "category", 1)[0]
+        category = next(iter(R.top_list(cleaned, "category", 1)), None)
     if areas is None:
         areas = [r["area"] for r in backlog_queue_of(cleaned, None, None, 1).collect()]
     return area_backlog_vs_others_of(cleaned, category, areas)
@@ -308,7 +312,7 @@ def category_after_date(spark: SparkSession, data_dir: str, category: str | None
     """Monthly volume and backlog of one category (by default the most frequent) from ``start``."""
     cleaned = _clean(spark, data_dir)
     if category is None:
-        category = R.top_list(cleaned, "category", 1)[0]
+        category = next(iter(R.top_list(cleaned, "category", 1)), None)
     return category_after_date_of(cleaned, category, start)
 
 

@@ -43,13 +43,13 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.ingest_counts(read_lines(spark, data_dir))
 
 
-def log_ingest(lines: DataFrame, parsed: DataFrame, max_files: int = 50) -> None:
-    report = E.ingest_counts(lines, parsed)
-    total = report.where(F.col("file_name").isNull()).first()
-    files = report.where(F.col("file_name").isNotNull()).orderBy("file_name").limit(max_files).collect()
-    for row in files:
+def log_ingest(lines: DataFrame, parsed: DataFrame) -> None:
+    """One log line per export file, in order, and one for the total; read partition by partition."""
+    total = 0
+    for row in E.ingest_counts(lines, parsed).where(F.col("file_name").isNotNull()).orderBy("file_name").toLocalIterator():
         log.info("  read %s (%d rows)", row["file_name"], row["rows"])
-    log.info("  total loaded: %s rows", total["rows"] if total else 0)
+        total += row["rows"]
+    log.info("  total loaded: %d rows", total)
 
 
 def preprocess_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

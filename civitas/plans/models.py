@@ -106,8 +106,13 @@ class Prepared:
 
 
 def model_root(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
-    """Model folder of one data folder (its path hashed, so folders do not share models)."""
-    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    """Model folder for one state of one data folder's tickets.
+
+    The path and the table's signature are hashed: when the tickets change, models fitted on the old ones are
+    not found any more and new ones are fitted, so codes and known values always agree with the data.
+    """
+    state = tables.content_signature(spark, tables.table_path(data_dir, C.RAW_TABLE))
+    key = hashlib.sha1(repr((data_dir.rstrip("/"), state)).encode()).hexdigest()[:12]
     base = out_dir.rstrip("/") if out_dir else work_path(spark, "models")
     return f"{base}/{key}"
 
@@ -144,7 +149,7 @@ def train_resolution(prep: Prepared, kind: str = "random_forest", **overrides) -
 
 def shipped_models(prep: Prepared, out_dir: str | None = None) -> tuple[PipelineModel, PipelineModel, DataFrame]:
     """The two shipped models and their dictionaries: the newest saved version of this data
-    folder's models, else fitted now and saved."""
+    folder's models, else fitted now and saved. Each model keeps the dictionaries saved with it."""
     root = model_root(prep.spark, prep.data_dir, out_dir)
     clf = load_latest_model(prep.spark, f"{root}/{BOTTLENECK_MODEL}")
     reg = load_latest_model(prep.spark, f"{root}/{RESOLUTION_MODEL}")
@@ -156,7 +161,8 @@ def shipped_models(prep: Prepared, out_dir: str | None = None) -> tuple[Pipeline
         model = train_resolution(prep)
         save_model(model, prep.dicts, f"{root}/{RESOLUTION_MODEL}")
         reg = (model, prep.dicts)
-    return clf[0], reg[0], clf[1]
+    own = [saved[1].where(F.col("dictionary").startswith(name)) for saved, name in ((clf, "bottleneck"), (reg, "resolution"))]
+    return clf[0], reg[0], own[0].unionByName(own[1])
 
 
 _REPORT_SCHEMA = "split string, class string, precision double, recall double, f1 double, support bigint, accuracy double"

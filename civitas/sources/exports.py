@@ -116,16 +116,11 @@ def ingest_counts(lines: DataFrame, parsed: DataFrame | None = None) -> DataFram
 
 def check_loadable(lines: DataFrame) -> None:
     """Log files that have no header line and fail when no file has one."""
-    status = lines.groupBy("file_name").agg(F.max((F.col("line_no") == 1).cast("int")).alias("has_header"))
-    summary = status.agg(
-        F.sum("has_header").alias("readable"),
-        F.count_if(F.col("has_header") == 0).alias("unreadable"),
-        F.slice(F.sort_array(F.collect_set(F.when(F.col("has_header") == 0, F.col("file_name")))), 1, 20).alias("examples"),
-    ).first()
-    if summary is None or not summary["readable"]:
+    headers = lines.groupBy("file_name").agg(F.max((F.col("line_no") == 1).cast("int")).alias("has_header"))
+    if not headers.where("has_header = 1").limit(1).count():
         raise ValueError("no export file could be loaded: none has a header line")
-    if summary["unreadable"]:
-        log.warning("skipped %d export files without a header line, e.g. %s", summary["unreadable"], summary["examples"])
+    for row in headers.where("has_header = 0").orderBy("file_name").toLocalIterator():
+        log.warning("skipped export file without a header line: %s", row["file_name"])
 
 
 def read_export_folder(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
@@ -154,12 +149,11 @@ def lines_with_numbers(raw: DataFrame) -> DataFrame:
     blocks = raw.groupBy("file_name", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
     )
-    # One row per file split: small, bounded by the number of input splits.
     earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(
         "file_name", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
-    return raw.join(F.broadcast(offsets), ["file_name", "_block"]).select(
+    return raw.join(offsets, ["file_name", "_block"]).select(
         "file_name",
         (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int").alias("line_no"),
         "line",
