@@ -128,3 +128,28 @@ def test_agreement_counts_sum_to_points(spark):
     a = spark.createDataFrame([("x", 0), ("y", 0), ("z", 1)], "id string, ka int")
     b = spark.createDataFrame([("x", 1), ("y", 1), ("z", 0)], "id string, kb int")
     assert sorted(tuple(r) for r in K.agreement(a, b, "id", "ka", "kb").collect()) == [(0, 1, 2), (1, 0, 1)]
+
+
+def test_a_long_chain_is_one_group(spark):
+    nodes = spark.range(300).select("id")
+    edges = nodes.where("id < 299").selectExpr("id AS a", "id + 1 AS b")
+    both = edges.unionByName(edges.selectExpr("b AS a", "a AS b"))
+    labels = K.connected_labels(nodes, both).collect()
+    assert len(labels) == 300 and {r["label"] for r in labels} == {0}
+
+
+@pytest.mark.parametrize("count", [0, 1, 5])
+def test_few_points(spark, count):
+    points = spark.createDataFrame([(f"a{i}", float(i), float(i * i)) for i in range(count)], "area string, x double, y double")
+    cols = ["x", "y"]
+    assert K.kmeans(points, "area", cols, seeds=[1]).count() == count
+    assert K.bisecting(points, "area", cols, seeds=[1]).count() == count
+    assert K.gaussian_mixture(points, "area", cols).count() == count
+    assert K.mutual_reachability_clusters(points, "area", cols).count() == count
+
+
+def test_a_far_outlier_gets_its_core_distance(spark):
+    rows = [(i, float(i % 10), 0.0) for i in range(10)] + [(10, 1e6, 0.0)]
+    points = spark.createDataFrame(rows, "id int, x double, y double")
+    got = {r["id"]: r["core_distance"] for r in K.knn_distance(points, "id", ["x", "y"], 1, 0.5).collect()}
+    assert got[10] == 1e6 - 9 and all(got[i] == 1 for i in range(10))
