@@ -99,25 +99,17 @@ def distinct_sorted(df: DataFrame, col: str) -> DataFrame:
 def suggest(
     df: DataFrame, col: str, text: str, chosen: Sequence[str] = (), limit: int = 100
 ) -> DataFrame:
-    """Type-ahead: chosen values first (in their order), then up to ``limit`` distinct values
-    containing ``text`` case-insensitively, ascending, without repeating chosen ones."""
-    spark = df.sparkSession
-    chosen = list(dict.fromkeys(chosen))
-    pinned = spark.createDataFrame([(i + 1, v) for i, v in enumerate(chosen)], "pos int, value string")
-    if not text:
-        return pinned
-    found = (
-        distinct_sorted(df, col)
-        .where(F.upper(F.col(col)).contains(text.upper()))
-        .orderBy(col)
-        .limit(limit)
-        .select(F.col(col).alias("value"))
-    )
+    """Type-ahead: chosen values first (in their order), then the distinct values that contain ``text``
+    case-insensitively, ascending, without the chosen ones; ``limit`` values in all.  An empty text finds
+    every value."""
+    chosen = list(dict.fromkeys(chosen))[:limit]
+    pinned = df.sparkSession.createDataFrame([(i + 1, v) for i, v in enumerate(chosen)], "pos int, value string")
+    found = distinct_sorted(df, col).where(F.upper(F.col(col)).contains((text or "").upper()))
     if chosen:
-        found = found.where(~F.col("value").isin(chosen))
+        found = found.where(~F.col(col).isin(chosen))
     # At most ``limit`` rows remain, so one ordered window is cheap.
-    numbered = found.select(
-        (F.row_number().over(Window.orderBy("value")) + F.lit(len(chosen))).cast("int").alias("pos"), "value"
+    numbered = found.orderBy(col).limit(limit - len(chosen)).select(
+        (F.row_number().over(Window.orderBy(col)) + F.lit(len(chosen))).cast("int").alias("pos"), F.col(col).alias("value")
     )
     return pinned.unionByName(numbered)
 

@@ -113,10 +113,11 @@ def slowest_categories_of(cleaned: DataFrame, k: int = 10) -> DataFrame:
     resolved = cleaned.where(
         (F.col("status") == X.RESOLVED_STATUS) & F.col("last_status_ts").isNotNull()
     ).withColumn("days", D.whole_days("last_status_ts", "demand_ts"))
-    kept = resolved.where((F.col("days") >= 0) & ~F.col("category").eqNullSafe(REPORTS_CATEGORY))
-    means = kept.where(F.col("category").isNotNull()).groupBy("category").agg(
+    means = resolved.where((F.col("days") >= 0) & F.col("category").isNotNull()).groupBy("category").agg(
         F.bround(F.avg("days"), 0).alias("mean_days")
     )
+    # The group of reports is written with and without its accent, and in broken encoding.
+    means = means.where(X.strip_accents(X.repair_mojibake("category")) != REPORTS_CATEGORY)
     top = means.orderBy(F.desc("mean_days"), F.asc("category")).limit(k)
     return top.select(
         F.row_number().over(_rank_window("mean_days", "category")).cast("int").alias("rank"), "category", "mean_days"
@@ -327,12 +328,16 @@ def distinct_sorted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_values(
     spark: SparkSession, data_dir: str, column: str = "area", text: str = "alto", chosen: Sequence[str] = ()
 ) -> DataFrame:
-    """Type-ahead over dashboard areas or categories (default: areas containing 'alto')."""
+    """Type-ahead over dashboard areas or categories (default: areas containing 'alto').
+
+    Once five areas are chosen, only these are returned.
+    """
     if column not in ("area", "category"):
         raise ValueError("column must be 'area' or 'category'")
     if column == "area" and len(chosen) > 5:
         raise ValueError("at most 5 areas can be chosen")
-    return R.suggest(_dashboard(spark, data_dir), column, text, chosen)
+    limit = len(chosen) if column == "area" and len(chosen) == 5 else 100
+    return R.suggest(_dashboard(spark, data_dir), column, text, chosen, limit)
 
 
 # ---------------------------------------------------------------------------- reference SQL
@@ -430,7 +435,7 @@ SLOWEST_CATEGORIES_SQL = f"""
 WITH r AS (SELECT category, floor((epoch_us(last_status_ts) - epoch_us(demand_ts)) / 86400000000.0) AS days
            FROM {_CLEAN} c WHERE status = '{X.RESOLVED_STATUS}' AND last_status_ts IS NOT NULL),
 m AS (SELECT category, round_even(avg(days), 0)::DOUBLE AS mean_days FROM r
-      WHERE days >= 0 AND category IS DISTINCT FROM '{REPORTS_CATEGORY}' AND category IS NOT NULL GROUP BY category)
+      WHERE days >= 0 AND strip_accents(replace(category, 'Ã' || chr(154), 'U')) <> '{REPORTS_CATEGORY}'  GROUP BY category)
 SELECT row_number() OVER (ORDER BY mean_days DESC, category)::INT AS rank, category, mean_days
 FROM (SELECT * FROM m ORDER BY mean_days DESC, category LIMIT 10) t
 """

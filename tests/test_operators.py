@@ -88,7 +88,8 @@ def test_suggest_pins_chosen_first(spark):
     df = spark.createDataFrame([(v,) for v in ["ALTO A", "ALTO B", "Baixo", "alto c", None]], "v string")
     got = [tuple(r) for r in R.suggest(df, "v", "alto", chosen=["ALTO B", "ZZ"]).collect()]
     assert got == [(1, "ALTO B"), (2, "ZZ"), (3, "ALTO A"), (4, "alto c")]
-    assert R.suggest(df, "v", "").count() == 0
+    assert R.suggest(df, "v", "").count() == 4
+    assert R.suggest(df, "v", "", ["Baixo"], limit=1).count() == 1
 
 
 def test_drop_latest(spark):
