@@ -10,70 +10,20 @@ from pyspark.sql import functions as F
 from civitas.operators.relational import exclusive_running_sum
 
 
-def safe_corr(x: str, y: str):
-    """Pearson correlation that is null, not an error, when either column is constant."""
-    return F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
-
-
-def average_ranks(df: DataFrame, col: str, name: str = "rank") -> DataFrame:
-    """One row per distinct non-null value of ``col`` with its average rank (ties averaged).
-
-    rank = rows with a smaller value + (rows with this value + 1) / 2.
-    """
-    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    before = exclusive_running_sum(counts, [col], "_n", "_before")
-    return before.select(col, (F.col("_before") + (F.col("_n") + F.lit(1)) / F.lit(2.0)).alias(name))
-
-
-def with_ranks(df: DataFrame, cols: Sequence[str], suffix: str = "__rank") -> DataFrame:
-    """Attach the average rank of every column in ``cols`` (rows with a null in any are dropped).
-
-    All columns are ranked in one pass: the values are stacked as ``(column, value)``, counted
-    per distinct pair (partial counts on the map side), and one running sum over the counts in
-    ``(column, value)`` order gives the rows before each value.  Every kept row is complete, so
-    column ``i`` starts after ``i * rows`` stacked rows.
-    """
-    cols = list(cols)
-    # The rows are read twice (counting and joining the ranks back): materialise them once.
-    complete = df.select(*df.columns).dropna(subset=cols).checkpoint()
-    stacked = complete.select(
-        F.explode(F.array(*[F.struct(F.lit(i).alias("_c"), F.col(c).cast("double").alias("_v")) for i, c in enumerate(cols)]))
-        .alias("_p")
-    ).select("_p.*")
-    counts = stacked.groupBy("_c", "_v").agg(F.count(F.lit(1)).alias("_n"))
-    before = exclusive_running_sum(counts, ["_c", "_v"], "_n", "_before")
-    rows = complete.count()
-    ranks = before.select(
-        "_c", "_v", (F.col("_before") - F.col("_c") * F.lit(rows) + (F.col("_n") + F.lit(1)) / F.lit(2.0)).alias("_r")
-    ).checkpoint()
-    out = complete
-    for i, c in enumerate(cols):
-        one = ranks.where(F.col("_c") == i).select(F.col("_v").alias("_key"), F.col("_r").alias(c + suffix))
-        out = out.join(one, out[c].cast("double") == one["_key"]).drop("_key")
-    return out
-
-
 def spearman(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Spearman matrix in long form ``(x, y, rho)``: Pearson correlation of average ranks.
 
     Rows with a null in any column are left out.  The diagonal is 1; a constant column gives a
-    null correlation with every other column.  All pairs are computed in one aggregation.
+    null correlation with every other column.
     """
-    cols = list(cols)
-    ranked = with_ranks(df, cols)
-    aggs = []
-    for i, x in enumerate(cols):
-        for y in cols[i + 1 :]:
-            aggs.append(safe_corr(x + "__rank", y + "__rank").alias(f"{i}:{cols.index(y)}"))
-    row = ranked.agg(*aggs).first() if aggs else None
-    return _matrix(df, cols, lambda i, j: row[f"{min(i, j)}:{max(i, j)}"] if row is not None else None)
+    return spearman_pairwise(df.dropna(subset=list(cols)), cols)
 
 
 def spearman_pairwise(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Spearman matrix where each pair uses the rows in which both columns are present.
 
-    The rows are unpivoted into one row per pair, ranked within each pair, and correlated
-    per pair, so every pair is one group of one distributed job.
+    Each row counts towards its combination of values in every pair of columns, before anything is shuffled;
+    ranks and correlations are then taken from the counted combinations.
     """
     cols = list(cols)
     pairs = [(x, y) for i, x in enumerate(cols) for y in cols[i + 1 :]]
@@ -88,20 +38,25 @@ def spearman_pairwise(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                 ]
             )
         ).alias("p")
-    ).select("p.*").where(F.col("a").isNotNull() & F.col("b").isNotNull()).checkpoint()
+    ).select("p.*").where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    stacked = stacked.groupBy("pair", "a", "b").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     ranks_a = _pair_ranks(stacked, "a")
     ranks_b = _pair_ranks(stacked, "b")
     ranked = stacked.join(ranks_a, ["pair", "a"]).join(ranks_b, ["pair", "b"])
-    rho = {r["pair"]: r["rho"] for r in ranked.groupBy("pair").agg(safe_corr("a_rank", "b_rank").alias("rho")).collect()}
+    sums = ranked.groupBy("pair").agg(
+        F.sum(F.expr("n * a_rank * b_rank")).alias("ab"), F.sum(F.expr("n * a_rank * a_rank")).alias("aa"), F.sum(F.expr("n * b_rank * b_rank")).alias("bb")
+    )
+    rho = {r["pair"]: r["rho"] for r in sums.select("pair", F.try_divide("ab", F.sqrt("aa") * F.sqrt("bb")).alias("rho")).collect()}
     return _matrix(df, cols, lambda i, j: rho.get(f"{cols[min(i, j)]}\u0001{cols[max(i, j)]}"))
 
 
 def _pair_ranks(stacked: DataFrame, col: str) -> DataFrame:
-    counts = stacked.groupBy("pair", col).agg(F.count(F.lit(1)).alias("_n"))
+    """Average ranks of the values of ``col`` in each pair, less their mean."""
+    counts = stacked.groupBy("pair", col).agg(F.sum("n").alias("_n"))
     before = exclusive_running_sum(counts, ["pair", col], "_n", "_before")
-    firsts = before.groupBy("pair").agg(F.min("_before").alias("_start"))
+    firsts = before.groupBy("pair").agg(F.min("_before").alias("_start"), F.sum("_n").alias("_rows"))
     return before.join(firsts, "pair").select(
-        "pair", col, (F.col("_before") - F.col("_start") + (F.col("_n") + F.lit(1)) / F.lit(2.0)).alias(col + "_rank")
+        "pair", col, (F.col("_before") - F.col("_start") + (F.col("_n") - F.col("_rows")) / F.lit(2.0)).alias(col + "_rank")
     )
 
 
