@@ -49,7 +49,7 @@ class BatchEncoder:
     ``most_parts`` bounds what is remembered, beside the parts of one batch.
     """
 
-    def __init__(self, vocabulary: str, most_parts: int = 700_000) -> None:
+    def __init__(self, vocabulary: str, most_parts: int = 500_000) -> None:
         self.known, self.most_parts = {"": b""}, most_parts
         self.tokenizer, self.bare = Tokenizer.from_str(vocabulary), Tokenizer.from_str(vocabulary)
         self.bare.normalizer = None
@@ -191,7 +191,7 @@ class Packer:
             yield from self.window(pieces)
 
 
-def slices(batch: pa.RecordBatch, most_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """``batch`` in parts of about ``most_bytes`` of its second column, the texts; a longer text is a part of its own."""
     filled = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)) // most_bytes
     bounds = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), batch.num_rows]
