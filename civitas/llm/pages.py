@@ -124,7 +124,7 @@ def text_blocks(html: str) -> tuple[list[str], list[int]]:
 
 
 def main_text(html: str | None, window: int = WINDOW, surge: int = SURGE) -> str:
-    """The blocks between the surge and the dive with the most text, joined by line ends; "" if there are none.
+    """The blocks between the surge and the dive with the most text, joined by empty lines; "" if there are none.
 
     The text surges at the first weighted block of a window that sums to ``surge`` or more, and dives before a
     window that sums to nothing. If no window surges, the stretch with the most weight is taken.
@@ -145,7 +145,7 @@ def main_text(html: str | None, window: int = WINDOW, surge: int = SURGE) -> str
                 start = None
         if best:
             break
-    return "\n".join(text for text in texts[found[0] : found[1]] if text)
+    return "\n\n".join(text for text in texts[found[0] : found[1]] if text)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

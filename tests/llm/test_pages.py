@@ -20,7 +20,7 @@ PAGE = f"""<html><head><title>T</title><style>p{{}}</style><script>var a = "</p>
 
 def test_furniture_goes_and_the_article_stays():
     title = "The title of this story, long enough to be text on its own, is here at last é&"
-    assert main_text(PAGE) == "\n".join([title, LONG, "Short one.", LONG])
+    assert main_text(PAGE) == "\n\n".join([title, LONG, "Short one.", LONG])
 
 
 def test_odd_pages():
@@ -35,7 +35,7 @@ def test_articles_of_the_table_are_whole(spark, sf001):
     for page in documents(spark, sf001, "pages").collect():
         article = re.search(r"<article>(.*)</article>", page["html"], re.S)[1].replace("<br>", " ")
         blocks = (" ".join(unescape(re.sub(r"<[^>]*>", "", part)).split()) for part in re.split(r"</?(?:h1|p)>", article))
-        assert got[page["page_id"]]["text"] == "\n".join(filter(None, blocks))
+        assert got[page["page_id"]]["text"] == "\n\n".join(filter(None, blocks))
         assert got[page["page_id"]]["n_chars"] == len(got[page["page_id"]]["text"])
 
 
