@@ -8,6 +8,8 @@ and dive where it ends; the text between the surge and the dive with the most we
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 from html import unescape
 
 import numpy as np
@@ -37,6 +39,16 @@ VOID = "area base br col embed hr img input link meta source track wbr"
 
 HIDDEN, FURNITURE, FURNITURE_NAMES, BLOCKS, VOID = (frozenset(names.split()) for names in (HIDDEN, FURNITURE, FURNITURE_NAMES, BLOCKS, VOID))
 MAIN = frozenset({"article", "main"})
+#: Hidden elements whose content is no markup.
+RAW = frozenset({"script", "style", "textarea"})
+#: Elements that end the one before them, if its end tag is left out: which ones, and the elements around both.
+ENDED_BY_NEXT = {
+    "li": (["li"], ["ul", "ol", "menu"]),
+    **dict.fromkeys(["dt", "dd"], (["dt", "dd"], ["dl"])),
+    **dict.fromkeys(["td", "th"], (["td", "th"], ["tr", "table"])),
+    "tr": (["tr"], ["table"]),
+    **dict.fromkeys(["thead", "tbody", "tfoot"], (["thead", "tbody", "tfoot"], ["table"])),
+}
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -54,6 +66,42 @@ def is_furniture(tag: str, attributes: str) -> bool:
     return not FURNITURE_NAMES.isdisjoint(part.lower() for part in NAME_PARTS.findall(names))
 
 
+class OpenElements:
+    """The open elements of a page. Those whose end tag is left out end where HTML ends them.
+
+    An article or main element is closed by its own end tag or that of another one around it only.
+    """
+
+    def __init__(self) -> None:
+        self.tags: list[str] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+
+    def last(self, tags: Iterable[str]) -> int:
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=-1)
+
+    def open(self, tag: str) -> None:
+        self.places[tag].append(len(self.tags))
+        self.tags.append(tag)
+
+    def cut(self, size: int) -> None:
+        while len(self.tags) > size:
+            self.places[self.tags.pop()].pop()
+
+    def left_by(self, tag: str, opens: bool) -> int:
+        """How many elements stay open at a start or end tag."""
+        size = len(self.tags)
+        if not opens:
+            at = self.last([tag])
+            return at if at >= 0 and (tag in MAIN or at > self.last(MAIN)) else size
+        if size and (self.tags[-1] == "p" and tag in BLOCKS or self.tags[-1] == "head" and tag in BLOCKS and tag != "title"):
+            size -= 1
+        if tag in ENDED_BY_NEXT:
+            siblings, around = ENDED_BY_NEXT[tag]
+            if (at := self.last(siblings)) > max(self.last(around), self.last(MAIN)):
+                size = min(size, at)
+        return size
+
+
 def text_blocks(html: str) -> tuple[list[str], list[int]]:
     """The page's text blocks with white space collapsed, and the weight of each.
 
@@ -62,13 +110,16 @@ def text_blocks(html: str) -> tuple[list[str], list[int]]:
     """
     texts, weights = [], []
     part: list[str] = []
-    linked = links = articles = 0
-    skipped, depth, furniture = "", 0, False
+    linked = links = 0
+    elements = OpenElements()
+    # Where the outermost furniture block and the outermost element without page text lie among the open elements.
+    furniture = hidden = None
 
     def close() -> None:
         nonlocal part, linked
         if text := " ".join(unescape("".join(part)).split()):
-            if furniture:
+            articles = elements.last(MAIN) >= 0
+            if furniture is not None:
                 if not articles:
                     texts.append("")
                     weights.append(0)
@@ -82,7 +133,7 @@ def text_blocks(html: str) -> tuple[list[str], list[int]]:
     for found in MARKUP.finditer(html):
         if found.start() < at:
             continue
-        if not (skipped and not furniture):
+        if hidden is None:
             piece = html[at : found.start()]
             part.append(piece)
             linked += len(piece) if links else 0
@@ -91,33 +142,33 @@ def text_blocks(html: str) -> tuple[list[str], list[int]]:
         if not tag:
             continue
         opens = not found[1]
-        if skipped and not (tag in MAIN and opens):
-            if tag == skipped:
-                depth += 1 if opens else -1
-                if not depth:
-                    close()
-                    skipped, furniture = "", False
-            elif furniture and tag in BLOCKS:
-                close()
-            continue
-        if tag in BLOCKS:
+        left = elements.left_by(tag, opens)
+        main = opens and tag in MAIN
+        if hidden is not None and (main or left <= hidden):
+            hidden = None
+        if tag in BLOCKS and hidden is None:
             close()
-            if skipped:
-                skipped, furniture = "", False
-        elif tag == "br":
+        if furniture is not None and (main or left <= furniture):
+            furniture = None
+        elements.cut(left)
+        if tag == "br":
             part.append(" ")
-        if opens and tag in HIDDEN:
-            if tag in ("script", "style", "textarea"):
-                end = re.compile(f"</{tag}", re.I).search(html, at)
-                at = end.start() if end else len(html)
-            skipped, depth, furniture = tag, 1, False
-        elif opens and tag not in VOID and is_furniture(tag, found[3]):
-            skipped, depth, furniture = tag, 1, True
         elif tag == "a":
             links = int(opens)
-        elif tag in MAIN:
-            articles = max(articles + (1 if opens else -1), 0)
-    if not (skipped and not furniture):
+        if not opens or tag in VOID:
+            continue
+        if tag in RAW:
+            end = re.compile(f"</{tag}", re.I).search(html, at)
+            at = end.start() if end else len(html)
+        # Furniture within a line, such as a share button, is left out of the block around it.
+        named = furniture is None and hidden is None and is_furniture(tag, found[3])
+        if tag in HIDDEN or named and tag not in BLOCKS:
+            hidden = len(elements.tags) if hidden is None else hidden
+        elif named:
+            furniture = len(elements.tags)
+        if tag in BLOCKS or tag in HIDDEN or hidden is not None:
+            elements.open(tag)
+    if hidden is None:
         part.append(html[at:])
     close()
     return texts, weights

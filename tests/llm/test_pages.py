@@ -30,6 +30,21 @@ def test_odd_pages():
     assert main_text("<script>never closed") == ""
 
 
+def test_furniture_without_end_tag_hides_nothing_else():
+    for start, end in (("<article>", "</article>"), ("<div>", "</div>")):
+        assert main_text(f'{start}<p class="ad">Buy<p>{LONG}</p><p>{LONG}{end}') == f"{LONG}\n\n{LONG}"
+        assert main_text(f'{start}<ul><li class="promo">Buy<li>{LONG}</ul><p>{LONG}{end}') == f"{LONG}\n\n{LONG}"
+        assert main_text(f'{start}<ul><li class="promo">Buy</ul>{LONG}{end}') == LONG
+        assert main_text(f'{start}<div><p class="ad">Buy</div>{LONG}{end}') == LONG
+        assert main_text(f'{start}<ul><li class="menu">A<ul><li>B<li>C</ul>D<li>{LONG}</ul>{end}') == LONG
+    assert main_text(f"<head><title>T</title><body><p>{LONG}") == LONG
+
+
+def test_furniture_within_a_line_leaves_the_line():
+    assert main_text(f'<p>{LONG} <span class="share">Share <span>it</span></span> {LONG}</p>') == f"{LONG} {LONG}"
+    assert main_text(f"<p>{LONG} <svg><title>Icon</title></svg> {LONG}</p>") == f"{LONG} {LONG}"
+
+
 def test_articles_of_the_table_are_whole(spark, sf001):
     got = {r["page_id"]: r for r in extract_pages(spark, sf001).collect()}
     for page in documents(spark, sf001, "pages").collect():
