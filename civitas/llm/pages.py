@@ -1,8 +1,8 @@
 """Main text of web pages by the distribution of text over their blocks.
 
 Markup is stripped into a list of text blocks in page order. Blocks of menus, headers, adverts and the like keep
-their place but weigh nothing. Over a sliding window of blocks the summed weights surge where the article begins
-and dive where it ends; the text between the surge and the dive with the most weight is kept whole.
+their place but weigh nothing. Over a sliding window of blocks the summed weights surge where a stretch of the article
+begins and dive where it ends, at its end or before a list of links or a box; all such stretches are kept whole.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -39,6 +40,8 @@ VOID = "area base br col embed hr img input link meta source track wbr"
 
 HIDDEN, FURNITURE, FURNITURE_NAMES, BLOCKS, VOID = (frozenset(names.split()) for names in (HIDDEN, FURNITURE, FURNITURE_NAMES, BLOCKS, VOID))
 MAIN = frozenset({"article", "main"})
+#: Elements that hold a part of a page, rather than a paragraph, list or table of it.
+SECTIONS = frozenset({"article", "center", "div", "main", "section", "td"})
 #: Hidden elements whose content is no markup.
 RAW = frozenset({"script", "style", "textarea"})
 #: Elements that end the one before them, if its end tag is left out: which ones, and the elements around both.
@@ -74,6 +77,8 @@ class OpenElements:
 
     def __init__(self) -> None:
         self.tags: list[str] = []
+        # The number of the innermost section at each depth, from that of the page itself on.
+        self.sections, self.newest = [0], 0
         self.places: defaultdict[str, list[int]] = defaultdict(list)
 
     def last(self, tags: Iterable[str]) -> int:
@@ -82,10 +87,13 @@ class OpenElements:
     def open(self, tag: str) -> None:
         self.places[tag].append(len(self.tags))
         self.tags.append(tag)
+        self.newest += tag in SECTIONS
+        self.sections.append(self.newest if tag in SECTIONS else self.sections[-1])
 
     def cut(self, size: int) -> None:
         while len(self.tags) > size:
             self.places[self.tags.pop()].pop()
+            self.sections.pop()
 
     def left_by(self, tag: str, opens: bool) -> int:
         """How many elements stay open at a start or end tag."""
@@ -102,34 +110,39 @@ class OpenElements:
         return size
 
 
-def text_blocks(html: str) -> tuple[list[str], list[int]]:
-    """The page's text blocks with white space collapsed, and the weight of each.
+class Block(NamedTuple):
+    """``own``: its characters outside links, 0 for furniture and lines of links; ``section``: the number of the element
+    that holds it, 0 for the page itself; ``article``: whether it is in an article element."""
 
-    A block weighs its characters outside links, or nothing if it is furniture. In an article element it weighs
-    at least ``SURGE``, so that short paragraphs hold together, and furniture in it is left out.
-    """
-    texts, weights = [], []
+    text: str
+    own: int
+    section: int
+    article: bool
+
+
+def text_blocks(html: str) -> list[Block]:
+    """The page's text blocks with white space collapsed. Furniture has no text, and no block in an article element."""
+    blocks: list[Block] = []
     part: list[str] = []
     linked = links = 0
     elements = OpenElements()
     # Where the outermost furniture block and the outermost element without page text lie among the open elements.
     furniture = hidden = None
 
-    def close() -> None:
+    def close(paragraph: bool = False) -> None:
         nonlocal part, linked
         if text := " ".join(unescape("".join(part)).split()):
-            articles = elements.last(MAIN) >= 0
-            if furniture is not None:
-                if not articles:
-                    texts.append("")
-                    weights.append(0)
-            else:
-                own = max(len(text) - linked, 0)
-                texts.append(text)
-                weights.append(max(own, SURGE) if articles else own if 2 * own > len(text) else 0)
+            article = elements.last(MAIN) >= 0
+            own = max(len(text) - linked, 0)
+            own = own if 2 * own > len(text) else 0
+            if furniture is None:
+                # A div that holds nothing but a text is a paragraph of the element around it.
+                blocks.append(Block(text, own, elements.sections[-2 if paragraph and own else -1], article))
+            elif not article:
+                blocks.append(Block("", 0, 0, False))
         part, linked = [], 0
 
-    at = 0
+    at, opened = 0, False
     for found in MARKUP.finditer(html):
         if found.start() < at:
             continue
@@ -147,7 +160,8 @@ def text_blocks(html: str) -> tuple[list[str], list[int]]:
         if hidden is not None and (main or left <= hidden):
             hidden = None
         if tag in BLOCKS and hidden is None:
-            close()
+            close(paragraph=opened and not opens and tag == "div" == elements.tags[-1])
+            opened = opens and tag not in VOID
         if furniture is not None and (main or left <= furniture):
             furniture = None
         elements.cut(left)
@@ -171,32 +185,43 @@ def text_blocks(html: str) -> tuple[list[str], list[int]]:
     if hidden is None:
         part.append(html[at:])
     close()
-    return texts, weights
+    return blocks
 
 
 def main_text(html: str | None, window: int = WINDOW, surge: int = SURGE) -> str:
-    """The blocks between the surge and the dive with the most text, joined by empty lines; "" if there are none.
+    """The blocks of the page's content, joined by empty lines; "" if there are none.
 
     The text surges at the first weighted block of a window that sums to ``surge`` or more, and dives before a
-    window that sums to nothing. If no window surges, the stretch with the most weight is taken.
+    window that sums to nothing. In an article element each block weighs at least ``SURGE``, so that short paragraphs
+    hold together. All stretches from surge to dive are content; if most text is in an article element, those with
+    such text. Between and behind them, text of the same part of the page is content too, with the links in between.
+    If no window surges, the stretch with the most text counts.
     """
-    texts, weights = text_blocks(html or "")
-    if not any(weights):
-        return ""
-    weight = np.array([*weights, *[0] * window])
+    blocks = text_blocks(html or "")
+    weight = np.array([max(b.own, SURGE) if b.article else b.own for b in blocks] + [0] * window)
     ahead = np.convolve(weight, np.ones(window, dtype=int))[window - 1 :]
-    best, found, start = 0, (0, 0), None
+    stretches: list[range] = []
     for low in (surge, 1):
-        for i in range(len(texts) + 1):
-            if start is None and i < len(texts) and weight[i] and ahead[i] >= low:
+        start = None
+        for i in range(len(blocks) + 1):
+            if start is None and i < len(blocks) and weight[i] and ahead[i] >= low:
                 start = i
             elif start is not None and not ahead[i]:
-                if (total := int(weight[start:i].sum())) > best:
-                    best, found = total, (start, i)
+                stretches.append(range(start, i))
                 start = None
-        if best:
+        if stretches:
             break
-    return "\n\n".join(text for text in texts[found[0] : found[1]] if text)
+    else:
+        return ""
+    heaviest = max(stretches, key=lambda stretch: sum(blocks[i].own for i in stretch))
+    if any(blocks[i].article for i in heaviest):
+        kept = {i for stretch in stretches if any(blocks[i].article for i in stretch) for i in stretch}
+    else:
+        kept = {i for stretch in (stretches if low == surge else [heaviest]) for i in stretch}
+        first = {blocks[i].section: i for i in sorted(kept, reverse=True) if blocks[i].own}
+        last = {b.section: i for i, b in enumerate(blocks) if b.own}
+        kept |= {i for i, b in enumerate(blocks) if b.section and b.section in first and first[b.section] <= i <= last[b.section]}
+    return "\n\n".join(blocks[i].text for i in sorted(kept) if blocks[i].text)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

@@ -45,6 +45,28 @@ def test_furniture_within_a_line_leaves_the_line():
     assert main_text(f"<p>{LONG} <svg><title>Icon</title></svg> {LONG}</p>") == f"{LONG} {LONG}"
 
 
+def test_articles_in_plain_elements_are_whole():
+    links = "<ul>" + '<li><a href="/">More of it</a></li>' * 3 + "</ul>"
+    related = '<div class="related">' + "<p>Another story</p>" * 3 + "</div>"
+    menu = "<div>" + '<div><a href="/">Start</a></div>' * 4 + "</div>"
+    end = f"{menu}<div>(c) 2020</div>"
+    listed = ["More of it"] * 3
+    for left, right in (("<p>", "</p>"), ("<div>", "</div>")):
+        long, short = f"{left}{LONG}{right}", f"{left}The end.{right}"
+        for gap, between in ((links, listed), (related, []), (related + links, listed)):
+            page = f"<body>{menu}<div><div>{long}{gap}{long}{gap}{short}</div>{end}</div></body>"
+            assert main_text(page) == "\n\n".join([LONG, *between, LONG, *between, "The end."])
+    assert main_text(f"<div><p>{LONG}</p></div>{menu}<div><p>{LONG}</p></div>{end}") == f"{LONG}\n\n{LONG}"
+
+
+def test_text_decides_between_articles_and_the_rest():
+    menu = '<p><a href="/">Start</a></p>' * 4
+    teasers = "<article><p>A</p><p>B</p><p>C</p></article>"
+    assert main_text(f"<div><p>{LONG}</p></div>{menu}{teasers}").startswith(LONG)
+    article = f"<article><p>{LONG}</p><p>{LONG}</p></article>"
+    assert main_text(f"{article}{menu}<div>{LONG}</div>{menu}{article}") == "\n\n".join([LONG] * 4)
+
+
 def test_articles_of_the_table_are_whole(spark, sf001):
     got = {r["page_id"]: r for r in extract_pages(spark, sf001).collect()}
     for page in documents(spark, sf001, "pages").collect():
