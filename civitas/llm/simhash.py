@@ -140,6 +140,27 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def marked_rows(docs: DataFrame, id_column: str, text: str, words: int) -> DataFrame:
+    """(_id, _text, fingerprint) for every row of ``docs``; ``_text`` is a hash of the whole text."""
+    @F.pandas_udf("long")
+    def hashed(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t, words) for t in texts], dtype=np.uint64).view(np.int64))
+
+    return settled(docs.select(F.col(id_column).alias("_id"), F.xxhash64(text).alias("_text"), hashed(text).alias("fingerprint")))
+
+
+def grouped_fingerprints(marked: DataFrame, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """(fingerprint, root) for every distinct fingerprint, and (root, first) for every group of near duplicates.
+
+    ``first`` is the row with the smallest id, then text hash; rows without an id come last.
+    """
+    row = F.struct(F.col("_id").isNull().alias("unnamed"), "_id", "_text")
+    distinct = settled(marked.groupBy("fingerprint").agg(F.min(row).alias("first")))
+    roots = components(links_within(distinct.select("fingerprint"), max_bits))
+    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    return rooted.select("fingerprint", "root"), rooted.groupBy("root").agg(F.min("first").alias("first"))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(id, fingerprint as a long, component_id) for every row of ``docs``.
 
@@ -147,28 +168,24 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     included. Texts that are null or have no word share the fingerprint 0 and are linked like any others.
     Repeated rows are linked as equal texts; an empty table gives an empty result; other columns are ignored.
     """
-    @F.pandas_udf("long")
-    def hashed(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([fingerprint(t, words) for t in texts], dtype=np.uint64).view(np.int64))
-
-    marked = settled(docs.select(F.col(id_column).alias("_id"), hashed(text).alias("fingerprint")))
-    distinct = settled(marked.groupBy("fingerprint").agg(F.min("_id").alias("first_id")))
-    roots = components(links_within(distinct.select("fingerprint"), max_bits))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root").select("fingerprint", "component_id")
+    marked = marked_rows(docs, id_column, text, words)
+    rooted, groups = grouped_fingerprints(marked, max_bits)
+    named = rooted.join(groups, "root").select("fingerprint", F.col("first._id").alias("component_id"))
     return marked.join(named, "fingerprint").select(F.col("_id").alias(id_column), "fingerprint", "component_id")
 
 
-def one_per_group(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+def one_per_group(docs: DataFrame, id_column: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` without its near duplicates: of each group the row with the smallest id stays.
 
-    If rows are repeated with the same id, one of them stays.
+    Only rows of one group replace each other: different texts stay, also if they share an id or have none. Of
+    repeated rows with the same id and text, one stays.
     """
-    groups = settled(near_duplicates(docs, id_column, **options))
-    extra = groups.where(F.col(id_column) != F.col("component_id")).select(id_column)
-    kept = docs.join(extra, id_column, "left_anti").select(*docs.columns)
-    repeated = groups.groupBy(id_column).count().where("count > 1").limit(1).count()
-    return kept.dropDuplicates([id_column]) if repeated else kept
+    marked = marked_rows(docs, id_column, text, words)
+    first = settled(grouped_fingerprints(marked, max_bits)[1].select("first._id", "first._text"))
+    same = docs[id_column].eqNullSafe(first["_id"]) & (F.xxhash64(docs[text]) == first["_text"])
+    kept = docs.join(first, same, "left_semi")
+    repeated = marked.groupBy("_id", "_text").count().where("count > 1").limit(1).count()
+    return kept.dropDuplicates([id_column, text]) if repeated else kept
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

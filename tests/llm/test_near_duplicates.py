@@ -80,3 +80,12 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 5]
     assert simhash.one_per_group(docs.limit(0)).count() == 0
+
+
+def test_different_texts_stay_whatever_their_ids(spark):
+    # Invented rows: texts without an id and texts that share one, with copies of some.
+    rows = [(None, "a b c d"), (None, "k l m n"), (None, "k l m n"), (7, "x y z"), (7, "q r s t"), (8, "q r s t"), (7, "A b c d"), (7, "x y z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {tuple(r) for r in simhash.one_per_group(docs).collect()}
+    assert got == {(None, "k l m n"), (7, "x y z"), (7, "q r s t"), (7, "A b c d")}
+    assert simhash.one_per_group(docs).count() == 4
