@@ -17,15 +17,15 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.llm.common import bounded_sample, documents, folds, settled
+from civitas.llm.common import documents, folds, settled, uniform
 
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Lengths of the word beginnings that are terms of their own, beside whole words.
 STEMS = (4, 5, 6)
-EXAMPLES, MOST_TERMS = 12_000, 1024
+EXAMPLES = 12_000
 NEIGHBOURS, BLOCK = 10, 64
 REJECT = 0.7
 
@@ -151,66 +151,93 @@ class ToxicityModel:
         return float(np.interp(vote, *self.curve)) if len(self.curve[0]) else vote, self.ids[numbers[:3]].tolist()
 
 
-def telling_terms(examples: DataFrame, least: int = 5, deviations: float = 6.0, most: int = MOST_TERMS) -> list[str]:
-    """Terms that toxic examples hold more often than chance explains; at most ``most``, the clearest.
+def leans_toxic(share: float, deviations: float = 6.0) -> Column:
+    """Whether toxic texts hold a term (columns ``known`` and ``toxic``: labelled and toxic texts with it) clearly too often.
 
-    ``examples``: text and toxic. A term must occur in ``least`` examples and lie ``deviations`` standard
-    deviations above the count expected of it, and half of its examples, or three times the usual share, must
-    be toxic. Equal texts count once, so a text with many copies doesn't make all its words telling.
+    It must lie ``deviations`` standard deviations above the count expected of it, and half of its texts, or three
+    times the usual share, must be toxic. A further text that isn't toxic never makes a term lean that did not before.
     """
+    off = (F.col("toxic") - F.col("known") * share) / F.sqrt(F.col("known") * share * (1 - share))
+    return (off > deviations) & (F.col("toxic") >= F.col("known") * min(0.5, 3 * share))
+
+
+def candidate_terms(texts: DataFrame, share: float) -> list[str]:
+    """Terms that may lean toxic by ``texts`` (text and toxic), which hold all toxic examples and some of the others."""
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, toxic = Counter(), Counter()
+        known, toxic = Counter(), Counter()
+
+        def counts() -> pd.DataFrame:
+            return pd.DataFrame([(t, n, toxic[t]) for t, n in known.items()], columns=["term", "known", "toxic"])
+
         for batch in batches:
             for text, label in zip(batch["text"], batch["toxic"], strict=True):
                 terms = terms_of(text or "")
-                seen.update(terms)
+                known.update(terms)
                 if label:
                     toxic.update(terms)
-        yield pd.DataFrame([(t, n, toxic[t]) for t, n in seen.items()], columns=["term", "texts", "toxic"])
+                if len(known) > 500_000:
+                    yield counts()
+                    known, toxic = Counter(), Counter()
+        yield counts()
 
-    examples = examples.dropDuplicates(["text"])
-    total = examples.agg(F.count("*"), F.coalesce(F.avg("toxic"), F.lit(0.0))).first()
-    share = min(max(total[1], 1e-9), 1 - 1e-9)
-    off = (F.col("toxic") - F.col("texts") * share) / F.sqrt(F.col("texts") * share * (1 - share))
-    counts = examples.select("text", "toxic").mapInPandas(counted, "term string, texts long, toxic long")
-    counts = counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")).where(F.col("texts") >= least)
-    return [row[0] for row in counts.where((off > deviations) & (F.col("toxic") >= F.col("texts") * min(0.5, 3 * share))).orderBy(off.desc(), "term").limit(most).select("term").collect()]
+    counts = texts.select("text", "toxic").mapInPandas(counted, "term string, known long, toxic long")
+    counts = counts.groupBy("term").agg(F.sum("known").alias("known"), F.sum("toxic").alias("toxic"))
+    return sorted(row[0] for row in counts.where(leans_toxic(share)).select("term").collect())
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> ToxicityModel:
-    """A model from about ``examples`` labelled texts, chosen by hash; term rarity comes from all ``docs``.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, least: int = 5) -> ToxicityModel:
+    """A model from all labelled texts; term rarity comes from all ``docs``.
 
     ``docs``: doc_id and text; ``labels``: doc_id and toxic (0 or 1). Null labels are left out; of several
-    labels for a document the highest counts. The bound on examples bounds the index, which every task gets.
+    labels for a document the highest counts. Equal texts count once, so a text with many copies doesn't make all its
+    words telling. Every term that leans toxic and occurs in ``least`` labelled texts counts. Of the texts with such
+    terms about ``examples``, chosen by hash, become neighbours, and more where a rare term would lack them.
     """
     labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    chosen = F.broadcast(bounded_sample(labels, examples, "doc_id"))
-    known = settled(docs.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["doc_id"]))
-    terms = telling_terms(known)
+    docs = docs.select("doc_id", "text")
+    labelled = docs.join(labels, "doc_id").groupBy(F.xxhash64("text")).agg(F.min(F.struct("doc_id", "toxic")).alias("first"))
+    labelled = settled(labelled.select("first.*").dropDuplicates(["doc_id"]))
+    total, share = labelled.agg(F.count("*"), F.coalesce(F.avg("toxic"), F.lit(0.0))).first()
+    share = min(max(share, 1e-9), 1 - 1e-9)
+    some = labelled.where((F.col("toxic") == 1) | (uniform("doc_id") < examples / max(total, 1)))
+    candidates = candidate_terms(docs.join(some, "doc_id"), share)
 
     def in_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter, texts = TermCounter(terms), Counter({-1: 0})
+        counter, texts, known, toxic = TermCounter(candidates), Counter({-1: 0}), Counter(), Counter()
         for batch in batches:
             texts[-1] += len(batch)
-            for text in batch["text"]:
-                texts.update(counter.count(text).keys())
-        yield pd.DataFrame(texts.items(), columns=["term", "texts"])
-
-    spread = dict(docs.select("text").mapInPandas(in_texts, "term long, texts long").groupBy("term").agg(F.sum("texts")).collect())
-    rarity = np.array([1 + np.log((1 + spread.get(-1, 0)) / (1 + spread.get(t, 0))) for t in range(len(terms))])
-
-    @F.pandas_udf("map<int,int>")
-    def counted(texts: pd.Series) -> pd.Series:
+            for text, label in zip(batch["text"], batch["toxic"], strict=True):
+                found = counter.count(text).keys()
+                texts.update(found)
+                if label >= 0:
+                    known.update(found)
+                if label == 1:
+                    toxic.update(found)
+        yield pd.DataFrame([(t, n, known[t], toxic[t]) for t, n in texts.items()], columns=["term", "texts", "known", "toxic"])
+
+    marked = docs.join(labelled, "doc_id", "left").select("text", F.coalesce("toxic", F.lit(-1)).alias("toxic"))
+    spread = marked.mapInPandas(in_texts, "term long, texts long, known long, toxic long").groupBy("term")
+    spread = spread.agg(*[F.sum(name).alias(name) for name in ("texts", "known", "toxic")])
+    spread = spread.where((F.col("term") < 0) | (F.col("known") >= least) & leans_toxic(share)).orderBy("term").collect()
+    size, telling = sum(row["texts"] for row in spread if row["term"] < 0), [row for row in spread if row["term"] >= 0]
+    terms, known = [candidates[row["term"]] for row in telling], [row["known"] for row in telling]
+    rarity = np.array([1 + np.log((1 + size) / (1 + row["texts"])) for row in telling])
+
+    @F.pandas_udf("counts map<int,int>, rarest long")
+    def counted(texts: pd.Series) -> pd.DataFrame:
         counter = TermCounter(terms)
-        return texts.map(lambda text: dict(counter.count(text)))
-
-    rows = known.select("doc_id", "toxic", counted(F.coalesce("text", F.lit(""))).alias("counts")).collect()
+        counts = [dict(counter.count(text)) for text in texts]
+        return pd.DataFrame({"counts": counts, "rarest": [min((known[t] for t in own), default=0) for own in counts]})
+
+    found = settled(docs.join(labelled, "doc_id").select("doc_id", "toxic", counted("text").alias("found")).select("doc_id", "toxic", "found.*"))
+    with_terms = found.where("rarest > 0")
+    kept = F.greatest(F.lit(examples / max(with_terms.count(), 1)), 2 * NEIGHBOURS / F.col("rarest"))
+    bare, bare_toxic = found.where("rarest = 0").agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    rows = with_terms.where(uniform("doc_id") < kept).select("doc_id", "toxic", "counts").collect()
     rows.sort(key=lambda row: row["doc_id"])
-    bare = [row["toxic"] for row in rows if not row["counts"]]
-    rows = [row for row in rows if row["counts"]]
     model = ToxicityModel(
         terms, rarity, ExampleIndex.build([], len(terms)), np.array([row["doc_id"] for row in rows]), np.array([row["toxic"] for row in rows], dtype=float),
-        (sum(bare) + 0.1) / (len(bare) + 1), (np.zeros(0), np.zeros(0)),
+        (bare_toxic + 0.1) / (bare + 1), (np.zeros(0), np.zeros(0)),
     )
     # Examples with the same leading term lie together, which keeps the bounds of the blocks apart.
     vectors = [model.vector(row["counts"]) for row in rows]

@@ -60,6 +60,17 @@ def test_toxicity_of_odd_rows(spark):
     assert toxicity.without_toxic(docs.limit(0), labels).count() == 0
 
 
+def test_rare_insults_are_learned_from_all_labels(spark):
+    # Invented insults, more than a thousand terms, each in six of many labelled texts.
+    rng = random.Random(3)
+    insults = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(300)]
+    rows = [(i, f"you {insults[i % 300]} {i}" if i < 1800 else f"you fine day {i}") for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id < 1800) AS toxic"), examples=500)
+    got = toxicity.score_toxicity(docs, model).where("predicted = 1").selectExpr("count(*)", "max(doc_id)").first()
+    assert tuple(got) == (1800, 1799)
+
+
 def test_language_of_held_out_documents(spark, sf001):
     got = language.identify_document_languages(spark, sf001).toPandas()
     known = documents(spark, sf001).select("doc_id", "lang").toPandas()
