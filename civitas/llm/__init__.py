@@ -13,4 +13,7 @@ job ``(spark, data_dir)`` that applies it to a whole table:
 - ``packing``: documents packed into fixed-length token sequences.
 - ``toxicity``: toxicity scores from the nearest labelled examples.
 - ``language``: language of a text, family first.
+- ``manifest``: one digest for a dataset, and a proof for each row.
+- ``phrases``: fixed phrases from word indexes of all shards.
+- ``licenses``: licence notices by set similarity with known wording.
 """
