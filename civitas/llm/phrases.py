@@ -3,8 +3,8 @@
 The texts are cut into shards of one language each, and every shard gets an FM-index over its words: the words that
 precede its sorted suffixes (the Burrows-Wheeler transform). All places of a phrase are one interval of the suffixes;
 the words before them tell how the phrase goes on to the left, how often, and where the intervals of the longer
-phrases lie. Phrases grow that way from pairs to ``LONGEST`` words in all intervals at once. The counts of all shards
-are summed in Spark, first those of words and pairs; only pairs that are frequent in the whole corpus grow further.
+phrases lie. Phrases grow that way to ``LONGEST`` words in all intervals at once. The counts of all shards are summed in Spark,
+first those of words, then those of pairs, and only what is frequent in the whole corpus grows further.
 """
 
 from __future__ import annotations
@@ -17,12 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from xxhash import xxh3_64_intdigest
 
 from civitas.llm.common import documents, settled
+from civitas.operators.relational import row_positions
+from civitas.session import run_id, work_path
 
 LONGEST = 4
 #: Bytes of text that one task gathers before it builds the indexes of its shards.
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 10 << 20
+#: Size of the sketch that tells every task which pairs are frequent (16 MB).
+SKETCH_BITS = 1 << 27
 #: Lower case for A-Z; tabs part words like spaces; marks and line ends part pieces of text.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + b"." * 9)
 
@@ -57,13 +62,12 @@ class WordIndex:
     def __init__(self, before: np.ndarray, words: int) -> None:
         self.before = before
         self.begins = np.concatenate([[0], np.cumsum(np.bincount(before, minlength=words))])
-        self.after = np.argsort(before, kind="stable")
         self.target = np.empty(len(before), dtype=np.int64)
-        self.target[self.after] = np.arange(len(before))
+        self.target[np.argsort(before, kind="stable")] = np.arange(len(before))
 
-    def all_words(self) -> tuple[np.ndarray, np.ndarray]:
-        """Intervals (start and length) of all words but the mark between pieces."""
-        return self.begins[1:-1], np.diff(self.begins)[1:]
+    def intervals(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and length of each word's interval."""
+        return self.begins[words], self.begins[words + 1] - self.begins[words]
 
     def grow(self, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """All phrases that begin one word before those of the given intervals.
@@ -79,20 +83,17 @@ class WordIndex:
         _, firsts, sizes = np.unique(keys, return_index=True, return_counts=True)
         return parents[firsts], self.before[places[firsts]], self.target[places[firsts]], sizes
 
-    def first_words(self, places: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.begins, places, side="right") - 1
-
 
 def index_texts(docs: DataFrame, text: str, language: str) -> DataFrame:
-    """One row per shard: ``shard``, ``lang``, its ``size`` in words, the distinct ``words`` and the word ``before`` each sorted suffix."""
-    schema = pa.schema([("lang", pa.string()), ("size", pa.int64()), ("words", pa.list_(pa.string())), ("before", pa.binary())])
+    """One row per shard: ``shard``, ``lang``, the distinct ``words`` with their ``counts``, and the word ``before`` each sorted suffix."""
+    schema = pa.schema([("lang", pa.string()), ("words", pa.list_(pa.string())), ("counts", pa.list_(pa.int64())), ("before", pa.binary())])
 
     def built(texts: dict[str, list[bytes]]) -> Iterator[pa.RecordBatch]:
         for lang, own in texts.items():
             words, ids = word_ids(own)
             before = ids[suffix_order(ids) - 1].astype(np.int32)
-            words = pa.ListArray.from_arrays([0, len(words)], words.cast(pa.string()))
-            yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([np.count_nonzero(ids)]), words, pa.array([before.tobytes()])], schema=schema)
+            lists = [pa.ListArray.from_arrays([0, len(words)], own) for own in (words.cast(pa.string()), pa.array(np.bincount(ids)))]
+            yield pa.RecordBatch.from_arrays([pa.array([lang]), *lists, pa.array([pa.compress(before, codec="zstd", asbytes=True)])], schema=schema)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, size = {}, 0
@@ -106,57 +107,104 @@ def index_texts(docs: DataFrame, text: str, language: str) -> DataFrame:
         yield from built(texts)
 
     own = docs.select(F.coalesce(F.col(language), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
-    shards = own.mapInArrow(index, "lang string, size long, words array<string>, before binary")
-    return settled(shards.withColumn("shard", F.monotonically_increasing_id()))
+    shards = own.mapInArrow(index, "lang string, words array<string>, counts array<long>, before binary")
+    # A columnar table keeps the indexes small, and the word counts can be read without them.
+    folder = work_path(docs.sparkSession, "phrases", run_id())
+    shards.withColumn("shard", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
 
 
-def opened(row: dict) -> tuple[pa.Array, WordIndex]:
-    """The words and the index of a shard's row."""
-    return row["words"].values, WordIndex(np.frombuffer(row["before"].as_py(), dtype=np.int32).astype(np.int64), len(row["words"].values))
+def opened(shard: pa.Table | pa.RecordBatch) -> tuple[pa.Array, WordIndex]:
+    """The words and the index of a shard."""
+    words, size = shard["words"][0].values, 4 * pc.sum(shard["counts"][0].values).as_py()
+    before = pa.decompress(shard["before"][0].as_py(), size, codec="zstd")
+    return words, WordIndex(np.frombuffer(before, dtype=np.int32).astype(np.int64), len(words))
 
 
-def led(first: pa.Array, rest: pa.Array) -> pa.Array:
-    return pc.binary_join_element_wise(first, rest, " ")
+def places(words: pa.Array, of: pa.ChunkedArray) -> np.ndarray:
+    return pc.index_in(of, value_set=words).to_numpy().astype(np.int64)
 
 
-def count_short(shards: DataFrame) -> DataFrame:
-    """All words and pairs of each shard: ``phrase``, its interval (``start``, ``count``), ``shard`` and ``lang``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def count_pairs(shards: DataFrame, live: DataFrame) -> DataFrame:
+    """Pairs of ``live`` words (``shard``, ``word`` and its number ``id``), counted in each shard: ``pair`` holds both numbers."""
+    def count(shard: pa.Table, live: pa.Table) -> pa.Table:
+        if not live.num_rows:
+            return pa.table({name: pa.array([], pa.int64()) for name in ("pair", "count")})
+        words, index = opened(shard)
+        own, ids = places(words, live["word"]), np.zeros(len(words), dtype=np.int64)
+        ids[own] = live["id"].to_numpy()
+        parents, added, _, counts = index.grow(*index.intervals(own))
+        kept = ids[added] > 0
+        pairs, counts = (ids[added] << 32 | ids[own[parents]])[kept], counts[kept]
+        # In order, neighbouring rows share most bytes, which makes the shuffle smaller.
+        order = np.argsort(pairs)
+        return pa.table({"pair": pairs[order], "count": counts[order]})
+
+    live = live.withColumnRenamed("shard", "_shard")
+    return shards.groupBy("shard").cogroup(live.groupBy("_shard")).applyInArrow(count, "pair long, count long")
+
+
+def word_hashes(words: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.array([xxh3_64_intdigest(word) for word in words.to_pylist()], dtype=np.uint64)
+
+
+def sketch_bits(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The bit of each pair in the sketch, from the hashes of its words."""
+    return (first * np.uint64(0x9E3779B97F4A7C15) + second * np.uint64(3)) % np.uint64(SKETCH_BITS)
+
+
+def pair_sketch(pairs: DataFrame) -> np.ndarray:
+    """A bit for every pair (``first``, ``second``), in ``SKETCH_BITS`` bits however many pairs there are."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in (dict(zip(batch.schema.names, values, strict=True)) for values in zip(*batch.columns, strict=True)):
-                words, index = opened(row)
-                starts, counts = index.all_words()
-                parents, firsts, pair_starts, pair_counts = index.grow(starts, counts)
-                pairs = led(words.take(pa.array(firsts)), words.take(pa.array(parents + 1)))
-                for phrases, begin, n in ((words[1:], starts, counts), (pairs, pair_starts, pair_counts)):
-                    same = [pa.array([row[c].as_py()] * len(n), kind) for c, kind in (("lang", pa.string()), ("shard", pa.int64()))]
-                    yield pa.RecordBatch.from_arrays([*same, phrases, pa.array(begin), pa.array(n)], names=["lang", "shard", "phrase", "start", "count"])
+            bits = sketch_bits(word_hashes(batch["first"]), word_hashes(batch["second"]))
+            yield pa.RecordBatch.from_arrays([pa.array((bits >> np.uint64(5)).astype(np.int64)), pa.array(np.int64(1) << (bits & np.uint64(31)).astype(np.int64))], names=["at", "bits"])
 
-    return shards.select("lang", "shard", "words", "before").mapInArrow(count, "lang string, shard long, phrase string, start long, count long")
+    rows = pairs.select("first", "second").mapInArrow(place, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
+    sketch = np.zeros(SKETCH_BITS >> 5, dtype=np.uint32)
+    sketch[rows["at"].to_numpy()] = rows["bits"].to_numpy()
+    return sketch
 
 
 def count_long(shards: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Phrases of three words and more whose neighbouring words are all among ``pairs``, counted in each shard."""
-    empty = pa.table({"lang": pa.array([], pa.string()), "phrase": pa.array([], pa.string()), "count": pa.array([], pa.int64())})
+    """Phrases of three words and more, counted in each shard, where all neighbouring words are among ``pairs``.
 
-    def count(shard: pa.Table, live: pa.Table) -> pa.Table:
-        if not live.num_rows or not shard.num_rows:
-            return empty
-        row = {name: shard[name][0] for name in shard.column_names}
-        words, index = opened(row)
-        phrases, starts, counts = live["phrase"].combine_chunks(), live["start"].to_numpy(), live["count"].to_numpy()
-        firsts, found = index.first_words(starts), [empty]
-        known = firsts * len(words) + index.first_words(index.after[starts])
-        for _ in range(3, LONGEST + 1):
-            parents, added, starts, counts = index.grow(starts, counts)
-            kept = np.isin(added * len(words) + firsts[parents], known)
-            parents, firsts, starts, counts = parents[kept], added[kept], starts[kept], counts[kept]
-            phrases = led(words.take(pa.array(firsts)), phrases.take(pa.array(parents)))
-            found.append(pa.table({"lang": pa.array([row["lang"].as_py()] * len(counts), pa.string()), "phrase": phrases, "count": counts}))
-        return pa.concat_tables(found)
-
-    live = pairs.select(F.col("shard").alias("_shard"), "phrase", "start", "count")
-    return shards.groupBy("shard").cogroup(live.groupBy("_shard")).applyInArrow(count, "lang string, phrase string, count long")
+    The pairs are looked up in a sketch of fixed size; one that it holds by chance costs a few more counts and changes no result.
+    """
+    shared = shards.sparkSession.sparkContext.broadcast(pair_sketch(pairs))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            words, index = opened(shard)
+            hashes, own = word_hashes(words), np.arange(1, len(words))
+            firsts, (starts, counts), phrases = own, index.intervals(own), words[1:]
+            for length in range(2, LONGEST + 1):
+                parents, added, starts, counts = index.grow(starts, counts)
+                bits = sketch_bits(hashes[added], hashes[firsts[parents]])
+                kept = shared.value[bits >> np.uint64(5)] >> (bits & np.uint64(31)).astype(np.uint32) & 1 > 0
+                parents, firsts, starts, counts = parents[kept], added[kept], starts[kept], counts[kept]
+                phrases = pc.binary_join_element_wise(words.take(pa.array(firsts)), phrases.take(pa.array(parents)), " ")
+                if length > 2:
+                    lang = pa.array([shard["lang"][0].as_py()] * len(counts), pa.string())
+                    yield pa.RecordBatch.from_arrays([lang, phrases, pa.array(counts)], names=["lang", "phrase", "count"])
+
+    return shards.select("lang", "words", "counts", "before").mapInArrow(count, "lang string, phrase string, count long")
+
+
+def frequent_phrases(shards: DataFrame, least: int) -> DataFrame:
+    """All phrases of up to ``LONGEST`` words with at least ``least`` occurrences: ``lang``, ``phrase``, ``length`` and ``a``."""
+    def summed(counts: DataFrame, *keys: str) -> DataFrame:
+        return counts.groupBy(*keys).agg(F.sum("count").alias("a")).where(F.col("a") >= least)
+
+    in_shards = shards.select("lang", "shard", F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("counts").alias("count"))).alias("word", "count"))
+    words = settled(row_positions(summed(in_shards.where("word != '.'"), "lang", "word"), ["lang", "word"], "id"))
+    pairs = summed(count_pairs(shards, in_shards.join(words, ["lang", "word"]).select("shard", "word", "id")), "pair")
+    pairs = pairs.withColumns({"left": F.shiftright("pair", 32), "right": F.col("pair").bitwiseAND((1 << 32) - 1)})
+    pairs = pairs.join(words.select(F.col("id").alias("left"), "lang", F.col("word").alias("first")), "left")
+    pairs = settled(pairs.join(words.select(F.col("id").alias("right"), F.col("word").alias("second")), "right"))
+
+    short = words.select("lang", F.col("word").alias("phrase"), "a").unionByName(pairs.select("lang", F.concat_ws(" ", "first", "second").alias("phrase"), "a"))
+    return short.unionByName(summed(count_long(shards, pairs), "lang", "phrase")).withColumn("length", F.size(F.split("phrase", " ")))
 
 
 def exact(number: Column | str) -> Column:
@@ -196,12 +244,8 @@ def mine_phrases(docs: DataFrame, text: str = "text", language: str = "lang", le
     columns are ignored, and an empty table gives an empty result.
     """
     shards = index_texts(docs, text, language)
-    short = count_short(shards).withColumn("a", F.sum("count").over(Window.partitionBy("phrase", "lang")))
-    short = settled(short.where(F.col("a") >= least))
-    length = (F.length("phrase") - F.length(F.replace("phrase", F.lit(" "), F.lit(""))) + 1).cast("int")
-    long = count_long(shards, short.where(F.contains("phrase", F.lit(" ")))).groupBy("lang", "phrase").agg(F.sum("count").alias("a")).where(F.col("a") >= least)
-    counts = settled(short.select("lang", "phrase", "a").distinct().unionByName(long).withColumn("length", length))
-    sizes = shards.groupBy("lang").agg(F.sum("size").alias("n"))
+    counts = settled(frequent_phrases(shards, least))
+    sizes = shards.select("lang", F.expr("aggregate(slice(counts, 2, size(counts)), 0L, (n, own) -> n + own)").alias("size")).groupBy("lang").agg(F.sum("size").alias("n"))
     kept = scored(counts).join(covered(counts, share), ["lang", "phrase"], "left_anti")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = kept.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
