@@ -26,6 +26,8 @@ LETTERS = re.compile(r"[^\W\d_]+")
 #: Lengths of the word beginnings that are terms of their own, beside whole words.
 STEMS = (4, 5, 6)
 EXAMPLES = 12_000
+#: The most toxic texts that propose terms; their ids go to all tasks.
+PROPOSERS = 200_000
 NEIGHBOURS, BLOCK = 10, 64
 REJECT = 0.7
 
@@ -162,78 +164,77 @@ def leans_toxic(share: float, deviations: float = 6.0) -> Column:
 
 
 def candidate_terms(texts: DataFrame, share: float) -> list[str]:
-    """Terms that may lean toxic by ``texts`` (text and toxic), which hold all toxic examples and some of the others."""
+    """Terms that may lean toxic by ``texts``: text, toxic, and for how many labelled texts each stands (``weight``)."""
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, toxic = Counter(), Counter()
 
         def counts() -> pd.DataFrame:
-            return pd.DataFrame([(t, n, toxic[t]) for t, n in known.items()], columns=["term", "known", "toxic"])
+            return pd.DataFrame([(t, n, float(toxic[t])) for t, n in known.items()], columns=["term", "known", "toxic"])
 
         for batch in batches:
-            for text, label in zip(batch["text"], batch["toxic"], strict=True):
-                terms = terms_of(text or "")
-                known.update(terms)
-                if label:
-                    toxic.update(terms)
+            for text, label, weight in zip(batch["text"], batch["toxic"], batch["weight"], strict=True):
+                for term in terms_of(text or ""):
+                    known[term] += weight
+                    toxic[term] += weight * label
                 if len(known) > 500_000:
                     yield counts()
                     known, toxic = Counter(), Counter()
         yield counts()
 
-    counts = texts.select("text", "toxic").mapInPandas(counted, "term string, known long, toxic long")
+    counts = texts.select("text", "toxic", "weight").mapInPandas(counted, "term string, known double, toxic double")
     counts = counts.groupBy("term").agg(F.sum("known").alias("known"), F.sum("toxic").alias("toxic"))
     return sorted(row[0] for row in counts.where(leans_toxic(share)).select("term").collect())
 
 
+def count_terms(docs: DataFrame, terms: list[str]) -> DataFrame:
+    """``doc_id``, ``term`` (its number in ``terms``) and ``n`` for all terms that the texts hold."""
+    shared = docs.sparkSession.sparkContext.broadcast(terms)
+
+    @F.pandas_udf("map<int,int>")
+    def counted(texts: pd.Series) -> pd.Series:
+        counter = TermCounter(shared.value)
+        return pd.Series([dict(counter.count(text)) for text in texts], dtype=object)
+
+    return docs.select("doc_id", F.explode(counted("text")).alias("term", "n"))
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, least: int = 5) -> ToxicityModel:
-    """A model from all labelled texts; term rarity comes from all ``docs``.
+    """A model from the labelled texts; term rarity comes from all ``docs``.
 
     ``docs``: doc_id and text; ``labels``: doc_id and toxic (0 or 1). Null labels are left out; of several
     labels for a document the highest counts. Equal texts count once, so a text with many copies doesn't make all its
-    words telling. Every term that leans toxic and occurs in ``least`` labelled texts counts. Of the texts with such
-    terms about ``examples``, chosen by hash, become neighbours, and more where a rare term would lack them.
+    words telling. All toxic texts (about ``PROPOSERS``, if there are more) and about ``examples`` others, chosen by hash,
+    propose the terms; what they are worth is counted over all labelled texts, and every term that leans toxic and occurs
+    in ``least`` of them counts. Of the texts with such terms about ``examples`` become neighbours, and more where a rare
+    term would lack them. Texts are read where they lie: only ids, hashes and counts of terms are joined.
     """
     labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     docs = docs.select("doc_id", "text")
-    labelled = docs.join(labels, "doc_id").groupBy(F.xxhash64("text")).agg(F.min(F.struct("doc_id", "toxic")).alias("first"))
+    labelled = docs.select("doc_id", F.xxhash64("text").alias("hash")).join(labels, "doc_id").groupBy("hash").agg(F.min(F.struct("doc_id", "toxic")).alias("first"))
     labelled = settled(labelled.select("first.*").dropDuplicates(["doc_id"]))
     total, share = labelled.agg(F.count("*"), F.coalesce(F.avg("toxic"), F.lit(0.0))).first()
     share = min(max(share, 1e-9), 1 - 1e-9)
-    some = labelled.where((F.col("toxic") == 1) | (uniform("doc_id") < examples / max(total, 1)))
-    candidates = candidate_terms(docs.join(some, "doc_id"), share)
-
-    def in_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter, texts, known, toxic = TermCounter(candidates), Counter({-1: 0}), Counter(), Counter()
-        for batch in batches:
-            texts[-1] += len(batch)
-            for text, label in zip(batch["text"], batch["toxic"], strict=True):
-                found = counter.count(text).keys()
-                texts.update(found)
-                if label >= 0:
-                    known.update(found)
-                if label == 1:
-                    toxic.update(found)
-        yield pd.DataFrame([(t, n, known[t], toxic[t]) for t, n in texts.items()], columns=["term", "texts", "known", "toxic"])
-
-    marked = docs.join(labelled, "doc_id", "left").select("text", F.coalesce("toxic", F.lit(-1)).alias("toxic"))
-    spread = marked.mapInPandas(in_texts, "term long, texts long, known long, toxic long").groupBy("term")
-    spread = spread.agg(*[F.sum(name).alias(name) for name in ("texts", "known", "toxic")])
-    spread = spread.where((F.col("term") < 0) | (F.col("known") >= least) & leans_toxic(share)).orderBy("term").collect()
-    size, telling = sum(row["texts"] for row in spread if row["term"] < 0), [row for row in spread if row["term"] >= 0]
-    terms, known = [candidates[row["term"]] for row in telling], [row["known"] for row in telling]
-    rarity = np.array([1 + np.log((1 + size) / (1 + row["texts"])) for row in telling])
-
-    @F.pandas_udf("counts map<int,int>, rarest long")
-    def counted(texts: pd.Series) -> pd.DataFrame:
-        counter = TermCounter(terms)
-        counts = [dict(counter.count(text)) for text in texts]
-        return pd.DataFrame({"counts": counts, "rarest": [min((known[t] for t in own), default=0) for own in counts]})
-
-    found = settled(docs.join(labelled, "doc_id").select("doc_id", "toxic", counted("text").alias("found")).select("doc_id", "toxic", "found.*"))
-    with_terms = found.where("rarest > 0")
-    kept = F.greatest(F.lit(examples / max(with_terms.count(), 1)), 2 * NEIGHBOURS / F.col("rarest"))
-    bare, bare_toxic = found.where("rarest = 0").agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    rows = with_terms.where(uniform("doc_id") < kept).select("doc_id", "toxic", "counts").collect()
+    chance = F.when(F.col("toxic") == 1, min(1.0, PROPOSERS / max(total * share, 1))).otherwise(min(1.0, examples / max(total * (1 - share), 1)))
+    some = labelled.where(uniform("doc_id") < chance).withColumn("weight", 1 / chance)
+    # The number of ids is bounded, so they can go to the texts.
+    terms = candidate_terms(docs.join(F.broadcast(some), "doc_id"), share)
+
+    found = settled(count_terms(docs, terms))
+    in_labelled = settled(found.join(labelled, "doc_id"))
+    worth = in_labelled.groupBy("term").agg(F.count("*").alias("known"), F.sum("toxic").alias("toxic")).where((F.col("known") >= least) & leans_toxic(share))
+    telling = found.groupBy("term").agg(F.count("*").alias("texts")).join(worth, "term").orderBy("term").collect()
+    size, numbers = docs.count(), {row["term"]: number for number, row in enumerate(telling)}
+    terms, rarity = [terms[row["term"]] for row in telling], np.array([1 + np.log((1 + size) / (1 + row["texts"])) for row in telling])
+
+    own = F.map_from_entries(F.collect_list(F.struct("term", "n")))
+    with_terms = in_labelled.join(worth.select("term", "known"), "term").groupBy("doc_id", "toxic").agg(own.alias("counts"), F.min("known").alias("rarest"))
+    with_terms = settled(with_terms)
+    all_with, toxic_with = with_terms.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    bare, bare_toxic = total - all_with, round(total * share) - toxic_with
+    kept = F.greatest(F.lit(examples / max(all_with, 1)), 2 * NEIGHBOURS / F.col("rarest"))
+    rows = [row.asDict() for row in with_terms.where(uniform("doc_id") < kept).select("doc_id", "toxic", "counts").collect()]
+    for row in rows:
+        row["counts"] = {numbers[term]: n for term, n in row["counts"].items()}
     rows.sort(key=lambda row: row["doc_id"])
     model = ToxicityModel(
         terms, rarity, ExampleIndex.build([], len(terms)), np.array([row["doc_id"] for row in rows]), np.array([row["toxic"] for row in rows], dtype=float),
