@@ -14,6 +14,7 @@ from civitas.functions import dates as D
 from civitas.operators import clustering as K
 from civitas.operators import relational as R
 from civitas.operators import stats as S
+from civitas.operators.density import density_groups
 from civitas.operators.learning import fit_dictionaries
 from civitas.plans import cleaning as C
 from civitas.plans import figures as G
@@ -127,6 +128,12 @@ def density_outliers(spark: SparkSession, data_dir: str, min_cluster_size: int =
     )
 
 
+def stable_density_groups(spark: SparkSession, data_dir: str, smallest: int = 3, neighbours: int = 2) -> DataFrame:
+    """Areas in the groups that last longest as the density rises, named by their smallest area; all others are outliers."""
+    groups = density_groups(standardise_area_metrics(spark, data_dir), "area", ["z_volume", "z_rate"], neighbours, smallest)
+    return groups.select("area", "cluster", K.label("Zona de Densidade ", "cluster", K.OUTLIER_LABEL).alias("label"))
+
+
 def gaussian_mixture_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     points = standardise_area_metrics(spark, data_dir)
     out = K.gaussian_mixture(points, "area", ["z_volume", "z_rate"], k=6, seeds=(42, 43, 44))
