@@ -59,9 +59,25 @@ def preprocess_exports(spark: SparkSession, data_dir: str, out_dir: str | None =
     E.check_loadable(lines)
     parsed = E.parse_export_lines(lines)
     log_ingest(lines, parsed)
-    # One cleaning pass feeds both training sets.
+    return write_sets(spark, parsed, out_dir)[0]
+
+
+def write_sets(spark: SparkSession, parsed: DataFrame, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """Write the bottleneck and the resolution training set of parsed export rows; one cleaning pass feeds both."""
     base = C.cleaned_base(as_raw_tickets(parsed)).persist(StorageLevel.MEMORY_AND_DISK)
-    bottleneck = C.write_bottleneck(spark, C.bottleneck_rows_of(base), out_dir)
-    C.write_resolution(spark, C.resolution_candidates_of(base), out_dir)
+    written = C.write_bottleneck(spark, C.bottleneck_rows_of(base), out_dir), C.write_resolution(spark, C.resolution_candidates_of(base), out_dir)
     base.unpersist()
-    return bottleneck
+    return written
+
+
+def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every kept data line of the CSV files in a folder, columns aligned by header name."""
+    return E.parse_export_lines(E.read_export_folder(spark, folder))
+
+
+def training_sets(spark: SparkSession, folder: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Both training sets of a folder of CSV files, as written; each file is decoded as UTF-8 or Latin-1 as a whole."""
+    lines = E.read_export_folder(spark, folder)
+    parsed = E.parse_export_lines(E.decoded_by_file(lines))
+    log_ingest(lines, parsed)
+    return write_sets(spark, parsed, out_dir)

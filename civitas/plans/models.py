@@ -25,6 +25,7 @@ from civitas.functions import dates as D
 from civitas.operators import learning as L
 from civitas.operators.relational import row_positions
 from civitas.plans import cleaning as C
+from civitas.plans import ingest
 from civitas.session import run_id, work_path
 from civitas.sources import tables
 
@@ -82,12 +83,14 @@ class Prepared:
     many passes over them; lost blocks are recomputed from the plan.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        raw = C.read_raw(spark, data_dir)
+    def __init__(self, spark: SparkSession, data_dir: str, written: tuple[DataFrame, DataFrame] | None = None):
+        """``written``: stored bottleneck and resolution training sets to use instead of the raw tickets."""
         self.spark = spark
         self.data_dir = data_dir
-        self.bottleneck = C.bottleneck_rows(raw)
-        self.resolution = C.resolution_rows(raw)
+        if written is None:
+            raw = C.read_raw(spark, data_dir)
+            written = C.bottleneck_rows(raw), C.resolution_rows(raw)
+        self.bottleneck, self.resolution = written
         self.dicts = dictionaries_of(self.bottleneck, self.resolution).persist(StorageLevel.MEMORY_AND_DISK)
         self._clf = None
         self._reg = None
@@ -182,6 +185,41 @@ def train_bottleneck_classifier(spark: SparkSession, data_dir: str, out_dir: str
     return spark.createDataFrame([tuple(r[k] for k in ("split", "class", "precision", "recall", "f1", "support", "accuracy")) for r in rows], _REPORT_SCHEMA)
 
 
+def train_from_folder(spark: SparkSession, folder: str, out_dir: str | None = None, classifier: dict | None = None,
+                      regressor: dict | None = None) -> DataFrame:
+    """The whole job from a folder of export CSV files to two saved models, and their quality.
+
+    Both training sets are written as new versions, the models learn from the written sets alone, and each is saved with its
+    dictionaries.  ``classifier`` and ``regressor`` override parameters of the models.  One row per model and split: ``set_rows``
+    of its whole training set, ``rows`` of the split, and accuracy or mean absolute error and R²; figures of an empty
+    split, or of a model without train rows, are null.
+    """
+    bottleneck, resolution = ingest.training_sets(spark, folder, out_dir)
+    prep = Prepared(spark, folder, (bottleneck, resolution))
+    root = f"{out_dir.rstrip('/')}/models" if out_dir else work_path(spark, "models", "from_folder")
+    out = []
+    for name, frame, label, train, place in (
+        ("bottleneck", prep.clf, "bottleneck", lambda: train_bottleneck(prep, **(classifier or {})), BOTTLENECK_MODEL),
+        ("resolution", prep.reg, "days", lambda: train_resolution(prep, **(regressor or {})), RESOLUTION_MODEL),
+    ):
+        sizes = {row["in_test"]: row["count"] for row in frame.groupBy("in_test").count().collect()}
+        model = train() if sizes.get(False) else None
+        if model is not None:
+            own = prep.dicts.where(F.col("dictionary").startswith(name))
+            log.info("%s model saved to %s", name, save_model(model, own, f"{root}/{place}"))
+        for split, flag in (("train", False), ("test", True)):
+            accuracy = mae = r2 = None
+            if model is not None and sizes.get(flag):
+                scored = model.transform(frame.where(F.col("in_test") == flag))
+                if name == "bottleneck":
+                    accuracy = scored.agg(F.avg((F.col(label) == F.col("prediction")).cast("double"))).first()[0]
+                else:
+                    report = L.regression_report(scored, label)
+                    mae, r2 = report["mae"], report["r2"]
+            out.append((name, split, sum(sizes.values()), sizes.get(flag, 0), accuracy, mae, r2))
+    return spark.createDataFrame(out, "model string, split string, set_rows long, rows long, accuracy double, mae double, r2 double")
+
+
 CLASSIFIER_KINDS = ("random_forest", "decision_tree", "logistic_regression", "boosted_trees")
 REGRESSOR_KINDS = ("random_forest", "decision_tree", "linear_regression", "boosted_trees")
 

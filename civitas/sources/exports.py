@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,22 +70,29 @@ def split_fields(text: Column) -> Column:
 def _header_names(fields: Column) -> Column:
     return F.transform(
         fields,
-        lambda f: F.upper(F.trim(F.regexp_replace(f, "^" + _BOM_LATIN1, ""))),
+        lambda f: F.upper(F.btrim(F.regexp_replace(f, "^(?:" + _BOM_LATIN1 + "|\ufeff)", ""), F.lit(" \r"))),
     )
 
 
+def decoded_by_file(lines: DataFrame) -> DataFrame:
+    """``lines`` with their ``text``: UTF-8 where all lines of the file are valid UTF-8, otherwise Latin-1."""
+    as_text = F.col("line").cast("string")
+    files = lines.groupBy("file_name").agg(F.bool_and(F.is_valid_utf8(as_text)).alias("_utf8"))
+    return lines.join(files, "file_name").withColumn("text", F.when(F.col("_utf8"), as_text).otherwise(F.decode("line", "ISO-8859-1"))).drop("_utf8")
+
+
 def parse_export_lines(lines: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
     """Parse export lines ``(file_name, line_no, line)`` into one text row per kept data line.
 
     Line 1 of each file is its header.  A data line is kept when it is not empty and has no
     more fields than its header; missing trailing fields and empty fields are null; values
-    are otherwise kept exactly as written.
+    are otherwise kept exactly as written.  Lines that carry their ``text`` are not decoded again.
     """
     decoded = lines.select(
         "file_name",
         F.col("line_no").cast("int").alias("line_no"),
         F.length("line").alias("_bytes"),
-        split_fields(F.decode(F.col("line"), encoding)).alias("_fields"),
+        split_fields(F.col("text") if "text" in lines.columns else F.decode(F.col("line"), encoding)).alias("_fields"),
     )
     headers = decoded.where(F.col("line_no") == 1).select(
         "file_name", _header_names(F.col("_fields")).alias("_header")
@@ -123,25 +131,48 @@ def check_loadable(lines: DataFrame) -> None:
         log.warning("skipped export file without a header line: %s", row["file_name"])
 
 
-def read_export_folder(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
-    """Read a folder of export CSV files as lines ``(file_name, line_no, line)``.
+def readable_files(spark: SparkSession, path: str, suffix: str = ".csv") -> list[str]:
+    """The files directly in a folder that can be opened, by name; others are logged and left out.
 
-    Lines keep their raw bytes.  Line numbers are exact: each split of a file counts its
-    lines, and the counts of the earlier splits of the same file give its offset.
-    Unreadable files are skipped by the reader (``ignoreCorruptFiles``).
+    Fails when no file is left.
     """
-    raw = (
-        spark.read.option("ignoreCorruptFiles", "true")
-        .option("pathGlobFilter", glob)
-        .text(path)
-        .select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_mid"),
-            F.col("value").cast("binary").alias("line"),
-        )
-    )
-    return lines_with_numbers(raw)
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.listStatus(folder):
+        file = status.getPath()
+        if not file.getName().lower().endswith(suffix):
+            continue
+        try:
+            stream = fs.open(file)
+            try:
+                stream.read()
+            finally:
+                stream.close()
+        except Py4JJavaError as err:
+            log.warning("skipped unreadable export file %s: %s", file, err.java_exception.getMessage())
+        else:
+            found.append(file.toString())
+    if not found:
+        raise ValueError(f"no export file could be read in {path}")
+    return sorted(found)
+
+
+def raw_lines(files: DataFrame) -> DataFrame:
+    """Text file rows (``value``, with the reader's metadata) as lines whose numbers are still open."""
+    return files.select(F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("_block"), F.col("value").cast("binary").alias("line"))
+
+
+def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Read the CSV files of a folder as lines ``(file_name, line_no, line)``.
+
+    Only a line feed ends a line, and its bytes stay as they are.  Line numbers are exact: each split of a file
+    counts its lines, and the counts of the earlier splits of the same file give its offset.  A file that can't be
+    opened is logged and left out; one that breaks later fails the job, so no line is lost unseen.
+    """
+    files = spark.read.text(readable_files(spark, path), lineSep="\n")
+    return lines_with_numbers(raw_lines(files).withColumn("_mid", F.monotonically_increasing_id()))
 
 
 def lines_with_numbers(raw: DataFrame) -> DataFrame:

@@ -101,5 +101,28 @@ def test_folder_reader_numbers_lines_exactly(spark, scratch):
     assert numbered[("one.csv", 5001)] == f"2024-01-{1 + 4999 % 28:02d};ÁREA 4999".encode("latin-1")
     parsed = {(r["file_name"], r["line_no"]): r for r in E.parse_export_lines(E.read_export_folder(spark, scratch)).collect()}
     assert parsed[("one.csv", 2)]["bairro"] == "ÁREA 0"
-    assert parsed[("two.csv", 2)]["situacao"] == "ATENDIDA"
+    # Only a line feed ends a line, so a carriage return before it belongs to the last value.
+    assert parsed[("two.csv", 2)]["situacao"] == "ATENDIDA\r"
     assert ("two.csv", 3) not in parsed
+
+
+def test_folder_reader_leaves_out_unreadable_files(spark, scratch, caplog):
+    """Files of invented tickets; a link that leads nowhere and a folder can't be read."""
+    with open(os.path.join(scratch, "good.csv"), "wb") as fh:
+        fh.write(b"BAIRRO;SITUACAO\nA\rB;x\n\nC;y")
+    os.symlink(os.path.join(scratch, "nowhere"), os.path.join(scratch, "lost.csv"))
+    os.mkdir(os.path.join(scratch, "folder.csv"))
+    got = {(r["file_name"], r["line_no"]): r["bairro"] for r in E.parse_export_lines(E.read_export_folder(spark, scratch)).collect()}
+    assert got == {("good.csv", 2): "A\rB", ("good.csv", 4): "C"}
+    assert "folder.csv" in caplog.text
+    os.mkdir(os.path.join(scratch, "empty"))
+    with pytest.raises(ValueError):
+        E.read_export_folder(spark, os.path.join(scratch, "empty"))
+
+
+def test_encoding_is_decided_by_whole_files(spark):
+    lines = [("u.csv", 1, "BAIRRO"), ("u.csv", 2, "SÃO"), ("l.csv", 1, "BAIRRO"), ("l.csv", 2, "SÃO"), ("l.csv", 3, "JOÃO")]
+    rows = [(f, n, bytearray(t.encode("latin-1" if (f, n) == ("l.csv", 2) else "utf-8"))) for f, n, t in lines]
+    parsed = E.parse_export_lines(E.decoded_by_file(spark.createDataFrame(rows, E.EXPORT_LINES_SCHEMA)))
+    got = {(r["file_name"], r["line_no"]): r["bairro"] for r in parsed.collect()}
+    assert got == {("u.csv", 2): "SÃO", ("l.csv", 2): "SÃO", ("l.csv", 3): "JOÃ\x83O"}
