@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.plans import cleaning as C
+from civitas.session import checkpoint_root
 from civitas.sources import exports as E
 from civitas.sources import tables
 
@@ -77,7 +78,9 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_sets(spark: SparkSession, folder: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Both training sets of a folder of CSV files, as written; each file is decoded as UTF-8 or Latin-1 as a whole."""
-    lines = E.read_export_folder(spark, folder)
+    checkpoint_root(spark)
+    # Numbered once, the lines serve the choice of encoding, the log and the rows.
+    lines = E.read_export_folder(spark, folder).checkpoint()
     parsed = E.parse_export_lines(E.decoded_by_file(lines))
     log_ingest(lines, parsed)
     return write_sets(spark, parsed, out_dir)

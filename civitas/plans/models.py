@@ -358,6 +358,36 @@ def score_requests_batch(spark: SparkSession, data_dir: str, out_dir: str | None
     return score(checked, clf, reg, dicts)
 
 
+# Answers to the person who asks, by reason of rejection or by predicted class.
+ANSWERS = {
+    "missing": "Preencha todos os campos do formulário para o processamento.",
+    "invalid_date": "Data inválida. Verifique se o dia existe no mês selecionado (ex: Fevereiro não tem dia 30).",
+    1: "Atenção ao Status da Denúncia",
+    0: "Fluxo Normal Confirmado",
+}
+
+
+def with_messages(scored: DataFrame, requests: DataFrame, dicts: DataFrame) -> DataFrame:
+    """Scored requests with a readable ``message`` and the ``estimate`` of days; unknown places name the model that lacks them."""
+    known = requests.select("request_ref", "bairro", "servico")
+    for column, name in (("bairro", "bottleneck_area"), ("servico", "bottleneck_category")):
+        known = known.join(_dict(dicts, name).select(F.col("value").alias(column), F.lit(True).alias(name)), column, "left")
+    model = F.when(F.col("bottleneck_area").isNull() | F.col("bottleneck_category").isNull(), "ML1").otherwise("ML2")
+    unseen = F.concat(F.lit("Atenção: A combinação "), "bairro", F.lit(" / "), "servico", F.lit(" não possui histórico suficiente ("), model, F.lit(")."))
+    message = F.when(F.col("reason").isin("unseen_area", "unseen_category"), unseen)
+    for key, text in ANSWERS.items():
+        message = message.when(F.col("reason") == key if isinstance(key, str) else F.col("bottleneck_pred") == key, text)
+    return scored.join(known, "request_ref").select(
+        "request_ref", "reason", "bottleneck_pred", "days_pred", message.alias("message"),
+        F.when(F.col("days_pred").isNotNull(), F.format_string("%.1f Dias", "days_pred")).alias("estimate"),
+    )
+
+
+def answer_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The readable answer to every scoring request."""
+    return with_messages(score_requests_batch(spark, data_dir, out_dir), read_requests(spark, data_dir), label_dictionaries(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------- explanation
 
 
