@@ -8,6 +8,8 @@ values never share one, because each round can be undone. No table of values is
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,14 +17,15 @@ from civitas.llm.common import documents
 
 #: What counts as personal data, in Java's regular expressions; the first kind that fits wins.
 KINDS = {
-    "email": r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.)+\p{L}{2,}",
+    "email": r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,126}\p{L}{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\d|\.\d)",
     "card": r"(?<![\d+.-])(?:[2-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,4}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5})(?!\d)",
     "phone": r"(?<![\p{L}\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "account": r"(?<![\p{L}\d])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\d])",
     "key": r"(?<![\p{L}\d])AKIA[0-9A-Z]{16}(?![\p{L}\d])",
-    "password": r"(?<!\p{L})(?i:password|passwd|pwd)=[^\s\"',;]+",
+    # Other fields than password= need a digit in the value, as their names also stand in plain sentences.
+    "password": r"(?<!\p{L})(?:(?i:password|passwd|pwd)=|(?i:password|passwd|pwd|token|secret|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?(?=[^\s\"',;]{0,200}\d))[^\s\"',;]+",
     "man": r"(?<!\p{L})(?:Mr|Herr|Señor|Monsieur|Господин)\.?\s\p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+){0,2}",
     "woman": r"(?<!\p{L})(?:Mrs|Ms|Miss|Frau|Señora|Madame|Госпожа)\.?\s\p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+){0,2}",
 }
@@ -40,7 +43,6 @@ FIRST_NAMES = {
     "woman": ["Mary Anna Linda Laura Julia Maria Sarah Emma Claire Sophie Carmen Ingrid Helen", "Анна Мария Ольга Елена Наталья Ирина Татьяна"],
 }
 POOLS = [names.split() for own in FIRST_NAMES.values() for names in own]
-DEFAULT_KEY = "change-this-key"
 
 
 def array_sql(values: list[str]) -> str:
@@ -91,7 +93,7 @@ def surrogate() -> str:
     octets = "transform(split(f.value, '[.]'), o -> int(o))"
     address = f"array_join(transform({mixed(octets, 'array(1, 256, 256, 256)', salt)}, o -> string(o)), '.')"
     # What stands before the value proper: a title or the name of a field.
-    head = r"regexp_extract(f.value, if(f.kind = 'password', '^[^=]+=', if(f.kind in ('man', 'woman'), '^[^\\s]+\\s', '^')), 0)"
+    head = r"regexp_extract(f.value, if(f.kind = 'password', '^[^=:]+[=:]\\s*[\"\']?', if(f.kind in ('man', 'woman'), '^[^\\s]+\\s', '^')), 0)"
     first = """case f.kind when 'phone' then length(regexp_extract(f.value, '^[+]([0-9]{1,3})[ .(-]', 1)) + 1
         when 'card' then 1 when 'account' then 2 when 'key' then 4 else 0 end"""
     last = "case f.kind when 'email' then length(regexp_extract(f.value, '[^.]+$', 0)) when 'card' then 1 else 0 end"
@@ -119,12 +121,12 @@ def kind_of(found: Column) -> Column:
     return kinds
 
 
-def replace_personal_data(docs: DataFrame, key: str = DEFAULT_KEY, text: str = "text", kinds: str | None = None) -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: str, text: str = "text", kinds: str | None = None) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced by surrogates; ``kinds`` names a column for their kinds.
 
     ``key`` decides the surrogates: keep it secret, and keep it the same for tables that belong together. Texts
     without personal data, and null texts, stay as they are, and so do all other columns; repeated rows are replaced
-    alike. Columns named ``_found`` or like ``kinds`` are replaced.
+    alike. Columns named ``_found``, ``_key`` or like ``kinds`` are replaced.
     """
     hashed = F.sha2(F.lit(key), 256)
     found = F.regexp_extract_all(text, F.lit(ANY_KIND), F.lit(0))
@@ -139,7 +141,12 @@ def replace_personal_data(docs: DataFrame, key: str = DEFAULT_KEY, text: str = "
     return marked.drop("_found", "_key")
 
 
-def replace_document_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its personal data replaced, and the kinds of data found, in text order."""
+def fresh_key() -> str:
+    """A random key. Who doesn't keep it can't undo the surrogates."""
+    return secrets.token_hex(32)
+
+
+def replace_document_data(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced (by default with a fresh key), and the kinds of data found, in text order."""
     docs = documents(spark, data_dir).select("doc_id", "text")
-    return replace_personal_data(docs, kinds="kinds").select("doc_id", "text", "kinds", F.size("kinds").alias("n_replaced"))
+    return replace_personal_data(docs, key or fresh_key(), kinds="kinds").select("doc_id", "text", "kinds", F.size("kinds").alias("n_replaced"))

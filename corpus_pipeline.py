@@ -31,8 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with surrogates in place of personal data."""
-    return counted(surrogates.replace_personal_data(docs))
+    """All documents, with surrogates in place of personal data; their key is random and not kept."""
+    return counted(surrogates.replace_personal_data(docs, surrogates.fresh_key()))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
