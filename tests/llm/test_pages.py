@@ -30,6 +30,12 @@ def test_odd_pages():
     assert main_text("<script>never closed") == ""
 
 
+def test_unfinished_tags_are_read_once():
+    """Made-up pages of a megabyte; reading on from every tag would take hours."""
+    for junk in ("<a ", '<a "', "<!", "<"):
+        main_text("<p>" + "word " * 40 + "</p>" + junk * (1_000_000 // len(junk)))
+
+
 def test_furniture_without_end_tag_hides_nothing_else():
     for start, end in (("<article>", "</article>"), ("<div>", "</div>")):
         assert main_text(f'{start}<p class="ad">Buy<p>{LONG}</p><p>{LONG}{end}') == f"{LONG}\n\n{LONG}"
