@@ -59,7 +59,10 @@ def kept_table(spark: SparkSession, data_dir: str, name: str, build) -> DataFram
     path = tables.table_path(data_dir, RAW_TABLE)
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), name, tables.content_signature(spark, path))
     if key not in _KEPT:
-        _KEPT[key] = build().persist(StorageLevel.MEMORY_AND_DISK)
+        _KEPT[key] = build()
+    # A cleared cache forgets the rows but not the plan.
+    if not _KEPT[key].storageLevel.useMemory:
+        _KEPT[key].persist(StorageLevel.MEMORY_AND_DISK)
     return _KEPT[key]
 
 
