@@ -14,15 +14,18 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.functions import dates as D
 from civitas.operators import learning as L
+from civitas.operators.attribution import Tree, attribute, saved_trees
 from civitas.operators.relational import row_positions
 from civitas.plans import cleaning as C
 from civitas.plans import ingest
@@ -414,6 +417,33 @@ def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear_attribution_of(Prepared(spark, data_dir))
 
 
+def explained(rows: DataFrame, model: PipelineModel, trees: list[Tree]) -> DataFrame:
+    """Per row of ``rows`` (with ``row_id``) and feature: its contribution to the log-odds of a bottleneck.
+
+    A boosted classifier's log-odds are twice the sum of its trees, so contributions and ``base`` are doubled too.
+    """
+    base = 2 * math.fsum(tree.expected for tree in trees)
+    scored = attribute(model.transform(rows), trees, L.CLASSIFIER_FEATURES)
+    items = F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f).alias("value"), (2 * F.col("contributions")[i]).alias("contribution"))
+        for i, f in enumerate(L.CLASSIFIER_FEATURES)
+    ])
+    log_odds = 2 * vector_to_array("rawPrediction")[1]
+    return scored.select("row_id", F.explode(items).alias("c"), F.lit(base).alias("base"), log_odds.alias("log_odds")).select("row_id", "c.*", "base", "log_odds")
+
+
+def tree_attribution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How much each feature pushed each test ticket towards or away from a bottleneck, in the shipped classifier."""
+    prep = Prepared(spark, data_dir)
+    path = f"{model_root(spark, data_dir, out_dir)}/{BOTTLENECK_MODEL}"
+    if tables.latest_version(spark, path, marker="dictionaries/_SUCCESS") is None:
+        save_model(train_bottleneck(prep), prep.dicts, path)
+    version = tables.latest_version(spark, path, marker="dictionaries/_SUCCESS")
+    order = ["demand_ts", "area", "category", "status", *L.CLASSIFIER_FEATURES]
+    test = row_positions(prep.clf.where("in_test").select(*order), order, "row_id")
+    return explained(test, PipelineModel.load(f"{version}/model"), saved_trees(spark, f"{version}/model"))
+
+
 def importance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute contribution per feature, ranked (8 rows)."""
     contrib = linear_attribution(spark, data_dir)
