@@ -112,7 +112,8 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int, id_column: s
     """(query_id, rank, vec_id, score): about the ``k`` rows with the largest inner product for each query.
 
     ``queries``: some of the rows; a query is no neighbour of itself. More ``curves`` or ``reach`` find more of the
-    true neighbours and cost more: a query meets (2 reach + 1) / ``ranges`` of all rows on each curve. Vectors that
+    true neighbours and cost more: a query meets (2 reach + 1) / ``ranges`` of all rows on each curve, and all rows of a
+    table with fewer than 12 k different vectors. Vectors that
     are null, zero, of another length than most, or hold null or non-finite components take no part. Of equal
     vectors only the first k + 1 by id can be among the nearest, so only those are candidates. Ties go to the
     smaller id; an empty table gives an empty result; other columns are ignored.
@@ -125,6 +126,8 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int, id_column: s
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     valid = valid.where(F.size("vector") == sizes[0])
     sample = np.stack(bounded_sample(valid, SAMPLE_ROWS, "id").select("vector").toPandas()["vector"]).astype(np.float64)
+    # A small table has fewer ranges, down to a single one, so that a query still meets enough different vectors.
+    ranges = min(ranges, max(len(np.unique(sample, axis=0)) // (4 * k), 1))
     shared = spark.sparkContext.broadcast(Curves.fit(sample, curves, ranges))
 
     @F.pandas_udf("array<int>")

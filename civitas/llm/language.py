@@ -38,7 +38,7 @@ FAMILY_OF = {language: family for family, languages in FAMILIES.items() for lang
 
 FEATURES = 1 << 14
 UNKNOWN = "und"
-#: Characters handled at once; a longer text is read in steps.
+#: Characters handled at once, at least two; a longer text is read in steps.
 STEP = 1 << 20
 
 
@@ -56,7 +56,8 @@ def trigrams(text: str) -> Iterator[np.ndarray]:
     """Hashes below ``FEATURES`` of the runs of three characters that hold a letter, step by step."""
     for start in range(0, len(text), STEP):
         codes = np.frombuffer(text[max(start - 2, 0) : start + STEP].encode("utf-32-le", "surrogatepass"), dtype="<u4")
-        codes = np.concatenate([[np.uint32(32)], folded()[codes], [np.uint32(32)]]) if len(text) <= STEP else folded()[codes]
+        ends = [np.full(int(at_end), 32, dtype=np.uint32) for at_end in (start == 0, start + STEP >= len(text))]
+        codes = np.concatenate([ends[0], folded()[codes], ends[1]])
         a, b, c = codes[:-2], codes[1:-1], codes[2:]
         hashes = (a * np.uint32(0x9E3779B1) + b * np.uint32(0x85EBCA77) + c * np.uint32(0xC2B2AE3D)) >> np.uint32(18)
         yield hashes[b != 32]

@@ -42,6 +42,8 @@ HIDDEN, FURNITURE, FURNITURE_NAMES, BLOCKS, VOID = (frozenset(names.split()) for
 MAIN = frozenset({"article", "main"})
 #: Elements that hold a part of a page, rather than a paragraph, list or table of it.
 SECTIONS = frozenset({"article", "center", "div", "main", "section", "td"})
+#: Elements that hold one text. A name such as ``market-share`` doesn't make them furniture, one such as ``share`` does.
+TEXTS = frozenset({"blockquote", "h1", "h2", "h3", "h4", "h5", "h6", "p", "pre"})
 #: Hidden elements whose content is no markup.
 RAW = frozenset({"script", "style", "textarea"})
 #: Elements that end the one before them, if its end tag is left out: which ones, and the elements around both.
@@ -61,13 +63,16 @@ NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 WINDOW, SURGE = 3, 80
 
 
-def is_furniture(tag: str, attributes: str) -> bool:
+def is_furniture(tag: str, attributes: str, article: bool = False) -> bool:
+    """Whether an element is page furniture by its tag or names. The header of an ``article`` is not: it holds the title."""
     if tag in FURNITURE:
-        return True
+        return not (article and tag == "header")
     if tag in MAIN or tag == "body" or "=" not in attributes:
         return False
-    names = " ".join(filter(None, (value for found in NAMED.findall(attributes) for value in found)))
-    return not FURNITURE_NAMES.isdisjoint(part.lower() for part in NAME_PARTS.findall(names))
+    names = [name for found in NAMED.findall(attributes) for value in found for name in value.split()]
+    marks = FURNITURE_NAMES - {"header"} if article else FURNITURE_NAMES
+    judge = all if tag in TEXTS else any
+    return any(parts and judge(part.lower() in marks for part in parts) for parts in map(NAME_PARTS.findall, names))
 
 
 class OpenElements:
@@ -122,8 +127,21 @@ class Block(NamedTuple):
 
 
 def text_blocks(html: str) -> list[Block]:
-    """The page's text blocks with white space collapsed. Furniture has no text, and no block in an article element."""
+    """The page's text blocks with white space collapsed. Furniture has no text, and no block in an article element.
+
+    An element named like furniture that holds a main heading and most of the page's text is a wrapper around the article.
+    """
+    blocks, wrappers = read_blocks(html, frozenset())
+    return read_blocks(html, wrappers)[0] if wrappers else blocks
+
+
+def read_blocks(html: str, wrappers: frozenset[int]) -> tuple[list[Block], frozenset[int]]:
+    """The text blocks, and where the tags of further wrappers begin; ``wrappers``: those that are known."""
     blocks: list[Block] = []
+    # Text and main headings so far, and for each open section named like furniture: its depth, place, and both at its start.
+    read = headings = 0
+    suspects: list[tuple[int, int, int, int]] = []
+    held: list[tuple[int, int]] = []
     part: list[str] = []
     linked = links = 0
     elements = OpenElements()
@@ -131,11 +149,12 @@ def text_blocks(html: str) -> list[Block]:
     furniture = hidden = None
 
     def close(paragraph: bool = False) -> None:
-        nonlocal part, linked
+        nonlocal part, linked, read
         if text := " ".join(unescape("".join(part)).split()):
             article = elements.last(MAIN) >= 0
             own = max(len(text) - linked, 0)
             own = own if 2 * own > len(text) else 0
+            read += own
             if furniture is None:
                 # A div that holds nothing but a text is a paragraph of the element around it.
                 blocks.append(Block(text, own, elements.sections[-2 if paragraph and own else -1], article))
@@ -143,6 +162,12 @@ def text_blocks(html: str) -> list[Block]:
                 blocks.append(Block("", 0, 0, False))
         part, linked = [], 0
 
+    def leave(size: int) -> None:
+        while suspects and suspects[-1][0] >= size:
+            _, place, text_before, headings_before = suspects.pop()
+            if headings > headings_before:
+                held.append((place, read - text_before))
+
     at, opened = 0, False
     for found in MARKUP.finditer(html):
         if found.start() < at:
@@ -165,6 +190,7 @@ def text_blocks(html: str) -> list[Block]:
             opened = opens and tag not in VOID
         if furniture is not None and (main or left <= furniture):
             furniture = None
+        leave(left)
         elements.cut(left)
         if tag == "br":
             part.append(" ")
@@ -176,7 +202,11 @@ def text_blocks(html: str) -> list[Block]:
             end = re.compile(f"</{tag}", re.I).search(html, at)
             at = end.start() if end else len(html)
         # Furniture within a line, such as a share button, is left out of the block around it.
-        named = furniture is None and hidden is None and is_furniture(tag, found[3])
+        named = hidden is None and found.start() not in wrappers and is_furniture(tag, found[3], elements.last(MAIN) >= 0)
+        if named and tag in SECTIONS:
+            suspects.append((len(elements.tags), found.start(), read, headings))
+        headings += tag == "h1" and hidden is None
+        named = named and furniture is None
         if tag in HIDDEN or named and tag not in BLOCKS:
             hidden = len(elements.tags) if hidden is None else hidden
         elif named:
@@ -186,7 +216,8 @@ def text_blocks(html: str) -> list[Block]:
     if hidden is None:
         part.append(html[at:])
     close()
-    return blocks
+    leave(0)
+    return blocks, frozenset(place for place, text in held if 2 * text > read)
 
 
 def main_text(html: str | None, window: int = WINDOW, surge: int = SURGE) -> str:

@@ -89,3 +89,12 @@ def test_language_of_odd_rows(spark):
     assert [got[i]["lang_pred"] for i in (100, 101, 102)] == ["und", "und", "en"]
     empty = language.fit_languages(docs.limit(0))
     assert language.identify_languages(docs.limit(3), empty).first()["lang_pred"] == "und"
+
+
+def test_long_texts_have_the_features_of_their_parts(monkeypatch):
+    texts = ["a", "a" + " 1" * 9, "1 " * 9 + "b", "Some words of a text", "abcdefgh"]
+    whole = [language.profile(text) for text in texts]
+    assert all(profile.any() for profile in whole)
+    for step in (2, 3, 4, 7):
+        monkeypatch.setattr(language, "STEP", step)
+        assert all(np.array_equal(language.profile(text), profile) for text, profile in zip(texts, whole, strict=True))

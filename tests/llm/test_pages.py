@@ -65,6 +65,15 @@ def test_articles_in_plain_elements_are_whole():
     assert main_text(f"<div><p>{LONG}</p></div>{menu}<div><p>{LONG}</p></div>{end}") == f"{LONG}\n\n{LONG}"
 
 
+def test_wrappers_named_like_furniture_hide_nothing():
+    post = f"<div><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></div>"
+    rest = '<div class="sidebar"><p>About us</p></div><div class="header"><h1>Site</h1></div>'
+    for start in ('<div class="layout has-sidebar">', '<div id="page" class="header-fixed">', '<div class="header-fixed"><div class="has-sidebar">'):
+        assert main_text(f"<body>{start}{rest}{post}</div></body>") == f"Title\n\n{LONG}\n\n{LONG}"
+    assert main_text(f'<article><header><h1>Title</h1></header><p class="market-share">{LONG}</p><p class="share">Share</p></article>') == f"Title\n\n{LONG}"
+    assert main_text('<div class="ad">' * 20_000 + f"<h1>Title</h1><p>{LONG}</p>") == f"Title\n\n{LONG}"
+
+
 def test_text_decides_between_articles_and_the_rest():
     menu = '<p><a href="/">Start</a></p>' * 4
     teasers = "<article><p>A</p><p>B</p><p>C</p></article>"

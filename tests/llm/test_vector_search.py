@@ -43,6 +43,14 @@ def test_exact_search_equals_brute_force(spark, sf001):
         assert (own["vec_id"].tolist(), own["score"].tolist()) == brute_force(ids, vectors, query, 10)
 
 
+@pytest.mark.parametrize("size", [12, 20, 150])
+def test_small_tables_are_searched_whole(spark, size):
+    ids, vectors = np.arange(size), np.random.default_rng(size).normal(size=(size, 8))
+    rows = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, vectors, strict=True)], "vec_id long, embedding array<double>")
+    got = hilbert.nearest_neighbours(rows, rows.where("vec_id = 0"), 20).toPandas().sort_values("rank")
+    assert got["vec_id"].tolist() == brute_force(ids, vectors, 0, 20)[0]
+
+
 @pytest.mark.parametrize("search", [hilbert.nearest_neighbours, topk.exact_top_k])
 def test_copies_nulls_and_few_rows(spark, search):
     kind = "double" if search is hilbert.nearest_neighbours else "long"
