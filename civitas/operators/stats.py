@@ -20,15 +20,21 @@ def spearman(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def spearman_pairwise(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Spearman matrix where each pair uses the rows in which both columns are present.
+    """Spearman matrix where each pair uses the rows in which both columns are present."""
+    return spearman_counted(df, cols).drop("pairs")
+
+
+def spearman_counted(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``spearman_pairwise`` with ``pairs``, the number of rows in which both columns are present.
 
     Each row counts towards its combination of values in every pair of columns, before anything is shuffled;
     ranks and correlations are then taken from the counted combinations.
     """
     cols = list(cols)
     pairs = [(x, y) for i, x in enumerate(cols) for y in cols[i + 1 :]]
+    present = df.agg(*[F.count(c).alias(c) for c in cols]).first()
     if not pairs:
-        return _matrix(df, cols, lambda i, j: None)
+        return _matrix(df, cols, present, {})
     stacked = df.select(
         F.explode(
             F.array(
@@ -44,10 +50,11 @@ def spearman_pairwise(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     ranks_b = _pair_ranks(stacked, "b")
     ranked = stacked.join(ranks_a, ["pair", "a"]).join(ranks_b, ["pair", "b"])
     sums = ranked.groupBy("pair").agg(
-        F.sum(F.expr("n * a_rank * b_rank")).alias("ab"), F.sum(F.expr("n * a_rank * a_rank")).alias("aa"), F.sum(F.expr("n * b_rank * b_rank")).alias("bb")
+        F.sum("n").alias("n"),
+        F.sum(F.expr("n * a_rank * b_rank")).alias("ab"), F.sum(F.expr("n * a_rank * a_rank")).alias("aa"), F.sum(F.expr("n * b_rank * b_rank")).alias("bb"),
     )
-    rho = {r["pair"]: r["rho"] for r in sums.select("pair", F.try_divide("ab", F.sqrt("aa") * F.sqrt("bb")).alias("rho")).collect()}
-    return _matrix(df, cols, lambda i, j: rho.get(f"{cols[min(i, j)]}\u0001{cols[max(i, j)]}"))
+    found = sums.select("pair", "n", F.try_divide("ab", F.sqrt("aa") * F.sqrt("bb")).alias("rho")).collect()
+    return _matrix(df, cols, present, {tuple(row["pair"].split("\u0001")): (row["n"], row["rho"]) for row in found})
 
 
 def _pair_ranks(stacked: DataFrame, col: str) -> DataFrame:
@@ -60,18 +67,13 @@ def _pair_ranks(stacked: DataFrame, col: str) -> DataFrame:
     )
 
 
-def _matrix(df: DataFrame, cols: list[str], value) -> DataFrame:
+def _matrix(df: DataFrame, cols: list[str], present, found: dict[tuple[str, str], tuple]) -> DataFrame:
     rows = []
-    for i, x in enumerate(cols):
-        for j, y in enumerate(cols):
-            if i == j:
-                rho = 1.0
-            else:
-                rho = value(i, j)
-                if rho is not None and rho != rho:
-                    rho = None
-            rows.append((x, y, rho))
-    return df.sparkSession.createDataFrame(rows, "x string, y string, rho double")
+    for x in cols:
+        for y in cols:
+            n, rho = (present[x], 1.0) if x == y else found.get((x, y)) or found.get((y, x)) or (0, None)
+            rows.append((x, y, n, None if rho is not None and rho != rho else rho))
+    return df.sparkSession.createDataFrame(rows, "x string, y string, pairs bigint, rho double")
 
 
 def standardise(df: DataFrame, cols: Sequence[str], prefix: str = "z_") -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from civitas.functions import dates as D
 from civitas.operators import clustering as K
@@ -16,6 +17,8 @@ from civitas.operators import relational as R
 from civitas.operators import stats as S
 from civitas.operators.density import density_groups
 from civitas.operators.learning import fit_dictionaries
+from civitas.operators.merging import merged_groups
+from civitas.operators.mixture import free_mixture
 from civitas.plans import cleaning as C
 from civitas.plans import figures as G
 
@@ -83,6 +86,25 @@ def global_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.spearman_pairwise(zipped, [*AREA_METRICS, *TICKET_FEATURES])
 
 
+def paired_correlations(profile: DataFrame, tickets: DataFrame) -> DataFrame:
+    """``(x, y, pairs, rho)`` over area metrics (by area) and ticket features (by opening time, area, category) side by side.
+
+    Pairs of ticket features use all tickets. Those with an area metric end with the last area, so only that many
+    first tickets get a position.
+    """
+    order, features = ["demand_ts", "area", "category"], TICKET_FEATURES[:-1]
+    beside = tickets.orderBy(*order).limit(profile.count()).select(*order, *features)
+    rows = R.zip_rows(profile.select(F.col("area").alias("profile_area"), *AREA_METRICS), beside, ["profile_area"], order)
+    with_areas = S.spearman_counted(rows, [*AREA_METRICS, *features]).where(F.col("x").isin(*AREA_METRICS) | F.col("y").isin(*AREA_METRICS))
+    return with_areas.unionByName(S.spearman_counted(tickets, features))
+
+
+def global_correlation_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spearman matrix of area metrics and ticket features by row position, with the rows that each pair had."""
+    tickets = ticket_features_of(C.enrich_tickets(spark, data_dir)).checkpoint()
+    return paired_correlations(_profile(spark, data_dir), tickets)
+
+
 def kmeans_area_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     points = standardise_area_metrics(spark, data_dir)
     assigned = K.kmeans(points, "area", ["z_volume", "z_rate"], k=4, seeds=range(42, 52))
@@ -95,6 +117,16 @@ def bisecting_area_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select("area", "cluster", K.label("Camada ", "cluster").alias("label"))
 
 
+def ward_area_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Areas in ``k`` layers, merged from single areas up, numbered by their mean volume."""
+    points = standardise_area_metrics(spark, data_dir)
+    groups = merged_groups(points, "area", ["z_volume", "z_rate"], k).withColumnRenamed("cluster", "_name").checkpoint()
+    means = groups.join(points, "area").groupBy("_name").agg(F.avg("z_volume").alias("_mean"))
+    # At most k rows.
+    numbered = means.select("_name", (F.row_number().over(Window.orderBy("_mean", "_name")) - 1).alias("cluster"))
+    return groups.join(numbered, "_name").select("area", "cluster", K.label("Camada ", "cluster").alias("label"))
+
+
 def eps_neighbour_pairs(spark: SparkSession, data_dir: str, eps: float = DBSCAN_EPS) -> DataFrame:
     points = standardise_area_metrics(spark, data_dir)
     return K.eps_pairs(points, "area", ["z_volume", "z_rate"], eps).select(
@@ -140,6 +172,17 @@ def gaussian_mixture_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("area", "component", "probability", K.label("Componente Gaussiano ", "component").alias("label"))
 
 
+def free_mixture_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas by the most probable component of a mixture that finds their number, largest component first."""
+    found = free_mixture(standardise_area_metrics(spark, data_dir), "area", ["z_volume", "z_rate"]).checkpoint()
+    sizes = found.groupBy("component").agg(F.count("*").alias("areas"), F.min("area").alias("_first"))
+    # At most six rows.
+    numbered = sizes.select("component", "areas", (F.row_number().over(Window.orderBy(F.desc("areas"), "_first")) - 1).alias("_number"))
+    return found.join(numbered, "component").select(
+        "area", F.col("_number").alias("component"), "probability", "weight", "areas", K.label("Componente Gaussiano ", "_number").alias("label")
+    )
+
+
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     assigned = kmeans_area_clusters(spark, data_dir)
     prof = K.cluster_profile(assigned, "cluster", ["volume", "backlog_pct"])

@@ -8,6 +8,7 @@ import random
 import pytest
 
 from civitas.operators import clustering as K
+from civitas.plans.areas import AREA_METRICS, TICKET_FEATURES, paired_correlations
 
 
 def points_df(spark, pts):
@@ -153,3 +154,18 @@ def test_a_far_outlier_gets_its_core_distance(spark):
     points = spark.createDataFrame(rows, "id int, x double, y double")
     got = {r["id"]: r["core_distance"] for r in K.knn_distance(points, "id", ["x", "y"], 1, 0.5).collect()}
     assert got[10] == 1e6 - 9 and all(got[i] == 1 for i in range(10))
+
+
+def test_correlations_by_position_use_the_rows_that_each_pair_has(spark):
+    """Invented areas and tickets; the third ticket has no area beside it."""
+    profile = spark.createDataFrame([("B", 9, 1, 8, 10.0, 90.0), ("A", 5, 2, 3, 40.0, 60.0)], ["area", *AREA_METRICS])
+    days = [3, 1, 2]
+    tickets = spark.createDataFrame([(f"2024-01-0{d}", "A", "X", d, d, d % 2, 1, 1, 0, 0, 0) for d in days], ["demand_ts", "area", "category", *TICKET_FEATURES[:-1]])
+    found = {(r["x"], r["y"]): (r["pairs"], r["rho"]) for r in paired_correlations(profile, tickets).collect()}
+    assert len(found) == 13 * 13
+    # Area A stands beside the first day, B beside the second.
+    assert found["volume", "month"] == found["month", "volume"] == (2, pytest.approx(1.0))
+    assert found["backlog", "day_of_month"] == (2, pytest.approx(-1.0))
+    assert found["month", "day_of_month"] == (3, pytest.approx(1.0))
+    assert found["volume", "volume"] == (2, 1.0) and found["month", "month"] == (3, 1.0)
+    assert found["volume", "rainy"] == (2, None) and found["month", "rainy"] == (3, None)
