@@ -169,3 +169,11 @@ def test_correlations_by_position_use_the_rows_that_each_pair_has(spark):
     assert found["month", "day_of_month"] == (3, pytest.approx(1.0))
     assert found["volume", "volume"] == (2, 1.0) and found["month", "month"] == (3, 1.0)
     assert found["volume", "rainy"] == (2, None) and found["month", "rainy"] == (3, None)
+
+
+def test_correlations_by_position_may_include_the_outcome(spark):
+    """Invented areas and tickets; the two outcomes of one opening time stand in order."""
+    profile = spark.createDataFrame([("A", 5, 2, 3, 40.0, 60.0), ("B", 9, 1, 8, 10.0, 90.0)], ["area", *AREA_METRICS])
+    tickets = spark.createDataFrame([("2024-01-01", "A", "X", 1, 1, 0, 1, 1, 0, 0, 0, b) for b in (1, 0)], ["demand_ts", "area", "category", *TICKET_FEATURES])
+    found = {(r["x"], r["y"]): r["rho"] for r in paired_correlations(profile, tickets, TICKET_FEATURES).collect()}
+    assert len(found) == 14 * 14 and found["volume", "bottleneck"] == pytest.approx(1.0)
