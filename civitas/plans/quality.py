@@ -15,6 +15,9 @@ from civitas.sources import tables
 
 log = logging.getLogger(__name__)
 
+# A split of a compressed export table holds millions of rows; its share of distinct rows is counted in so many parts.
+PARTS_PER_SPLIT = 8
+
 
 def unfit_reasons(opened: str) -> dict[str, Column]:
     """Why a raw row can't be trained on; ``opened`` is its parsed opening date."""
@@ -35,9 +38,11 @@ def defects_per_file(raw: DataFrame, years: tuple[int, int] = C.DASHBOARD_YEARS)
     """One row per export file: its rows and how many show each defect; a row may show several.
 
     ``copies`` are rows beyond the first of each set of equal rows, ``usable`` those that the bottleneck training set keeps.
-    Equal rows are counted first, so each is parsed once.
+    Equal rows are counted first, so each is parsed once.  They are dealt out by their values before that: whole rows are long keys,
+    and counting a full input split of them at once would need gigabytes in one task.
     """
-    distinct = with_dates(raw.groupBy(*raw.columns).agg(F.count("*").alias("_rows")))
+    dealt = raw.repartition(PARTS_PER_SPLIT * raw.rdd.getNumPartitions(), *raw.columns)
+    distinct = with_dates(dealt.groupBy(*raw.columns).agg(F.count("*").alias("_rows")))
     reasons = unfit_reasons("_opened")
     unfit = F.lit(False)
     for reason in reasons.values():

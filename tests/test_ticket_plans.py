@@ -5,6 +5,8 @@ from __future__ import annotations
 from civitas.plans import areas as A
 from civitas.plans import cleaning as C
 from civitas.plans import figures as G
+from civitas.plans import models as M
+from civitas.plans import quality as Q
 
 RAW = ("source_file string, data_demanda string, data_ult_situacao string, bairro string, gruposervico_descricao string, "
        "servico_descricao string, logradouro string, situacao string, latitude string, longitude string")
@@ -31,3 +33,18 @@ def test_an_area_profile_reads_only_what_it_counts(spark, scratch):
     assert "Window" not in plan(profile) and "InMemoryRelation" not in plan(profile) and "logradouro" not in plan(profile).split("Relation")[0]
     assert [(r["area"], r["volume"]) for r in profile.collect()] == [("ALTO", 3)]
     assert A._profile(spark, scratch).count() == 0
+
+
+def test_validation_reads_each_training_set_once(spark, scratch):
+    raw = C.read_raw(spark, folder(spark, scratch))
+    requests = spark.createDataFrame([(1, "ALTO", "PODA", 2024, 2, 10)], "request_ref bigint, bairro string, servico string, ano int, mes int, dia int")
+    checked = M.validated(requests, C.bottleneck_rows(raw), C.resolution_rows(raw))
+    assert "parquet" not in plan(checked)
+    assert checked.first()["reason"] is None
+
+
+def test_whole_rows_are_counted_in_parts(spark, scratch):
+    raw = C.read_raw(spark, folder(spark, scratch))
+    report = Q.defects_per_file(raw)
+    assert "RepartitionByExpression" in plan(report)
+    assert (report.first()["rows"], report.first()["copies"]) == (5, 3)
