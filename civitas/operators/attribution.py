@@ -31,7 +31,8 @@ class Tree:
 
     @classmethod
     def from_nodes(cls, nodes: dict[int, dict], weight: float) -> Tree:
-        """``nodes``: by id, each with ``leftChild`` (-1 in a leaf), ``rightChild``, ``split``, ``rawCount`` and ``prediction``."""
+        """``nodes``: by id, each with ``leftChild`` (-1 in a leaf), ``rightChild``, ``split``, ``impurityStats`` (the weight of its
+        train rows first) and ``prediction``."""
         used = sorted({node["split"]["featureIndex"] for node in nodes.values() if node["leftChild"] >= 0})
         size = len(used)
         leaves, waiting = [], [(0, np.full(size, -np.inf), np.full(size, np.inf), np.ones(size))]
@@ -48,7 +49,7 @@ class Tree:
                     bounds[1][at] = min(high[at], threshold)
                 else:
                     bounds[0][at] = max(low[at], threshold)
-                bounds[2][at] *= nodes[child]["rawCount"] / node["rawCount"]
+                bounds[2][at] *= nodes[child]["impurityStats"][0] / node["impurityStats"][0]
                 waiting.append((child, *bounds))
         return cls(used, *(np.array(column) for column in zip(*leaves, strict=True)))
 

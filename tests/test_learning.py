@@ -120,3 +120,14 @@ def test_linear_contributions_add_up_to_log_odds(spark):
     for r in values[:50]:
         log_odds = lr.intercept + sum(w * r[f] for w, f in zip(lr.coefficients.toArray(), L.CLASSIFIER_FEATURES))
         assert per_row[r["row_id"]] + at_means == pytest.approx(log_odds, abs=1e-9)
+
+
+def test_equal_rows_are_learned_as_one_with_their_weight(spark):
+    rows = spark.range(900).select(*[(F.pmod(F.xxhash64(F.col("id") % 100, F.lit(f)), F.lit(5))).cast("double").alias(f) for f in "abc"])
+    rows = rows.withColumn("y", (F.col("a") > F.col("b")).cast("int"))
+    tree = L.fit(L.classifier("boosted_trees", maxIter=2, maxDepth=3), rows, "abc", "y").stages[-1]
+    plain = L.classifier("boosted_trees", maxIter=2, maxDepth=3).setLabelCol("y").fit(L.assembler("abc").transform(rows))
+    root = tree.trees[0]._call_java("rootNode").impurityStats()
+    assert root.count() == 900 and root.rawCount() <= 100
+    got, expected = (m.transform(L.assembler("abc").transform(rows.distinct())).orderBy(*"abc").collect() for m in (tree, plain))
+    assert [r["probability"][1] for r in got] == pytest.approx([r["probability"][1] for r in expected])
