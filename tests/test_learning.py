@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from civitas.operators import learning as L
@@ -131,3 +132,11 @@ def test_equal_rows_are_learned_as_one_with_their_weight(spark):
     assert root.count() == 900 and root.rawCount() <= 100
     got, expected = (m.transform(L.assembler("abc").transform(rows.distinct())).orderBy(*"abc").collect() for m in (tree, plain))
     assert [r["probability"][1] for r in got] == pytest.approx([r["probability"][1] for r in expected])
+
+
+def test_classifiers_score_after_a_table_was_observed(spark):
+    rows = spark.range(300).select((F.col("id") % 7).cast("double").alias("a"), (F.col("id") % 7 > 3).cast("int").alias("y"))
+    rows.observe(Observation("seen"), F.count(F.lit(1)).alias("n")).count()
+    for kind, small in (("logistic_regression", {}), ("random_forest", {"numTrees": 3, "maxDepth": 3})):
+        scored = L.fit(L.classifier(kind, **small), rows, ["a"], "y").transform(L.assembler(["a"]).transform(rows).drop("features"))
+        assert scored.where("prediction = y").count() == 300
