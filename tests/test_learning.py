@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -140,3 +141,18 @@ def test_classifiers_score_after_a_table_was_observed(spark):
     for kind, small in (("logistic_regression", {}), ("random_forest", {"numTrees": 3, "maxDepth": 3})):
         scored = L.fit(L.classifier(kind, **small), rows, ["a"], "y").transform(L.assembler(["a"]).transform(rows).drop("features"))
         assert scored.where("prediction = y").count() == 300
+
+
+def test_forests_side_by_side_are_one_forest_of_all_trees(spark, scratch, monkeypatch):
+    monkeypatch.setattr(L, "FOREST_ROWS", 500)
+    rows = spark.range(2000).select((F.col("id") % 9).cast("double").alias("a"), (F.col("id") % 5).cast("double").alias("b"), (F.col("id") % 9 * 3).alias("y"))
+    model = L.fit(L.regressor("random_forest", numTrees=10), rows, "ab", "y")
+    forests = model.stages[1:-1]
+    assert [m.getNumTrees for m in forests] == [3, 3, 2, 2]
+    model.write().save(f"{scratch}/model")
+    features = rows.select("a", "b").distinct()
+    scored = PipelineModel.load(f"{scratch}/model").transform(features)
+    assert scored.columns == ["a", "b", "features", "prediction"]
+    for row in scored.collect():
+        assert row["prediction"] == pytest.approx(sum(tree.predict(row["features"]) for m in forests for tree in m.trees) / 10)
+        assert row["prediction"] == pytest.approx(3 * row["a"], abs=0.5)
