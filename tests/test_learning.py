@@ -143,6 +143,19 @@ def test_classifiers_score_after_a_table_was_observed(spark):
         assert scored.where("prediction = y").count() == 300
 
 
+def test_regressors_learn_the_mean_label_of_equal_rows(spark):
+    rows = spark.range(2000).select((F.col("id") % 9).cast("double").alias("a"), (F.col("id") % 5).cast("double").alias("b"),
+                                    (F.pmod(F.xxhash64("id"), F.lit(50)) + F.col("id") % 9).alias("y"))
+    plain_rows, features = L.assembler("ab").transform(rows), rows.select("a", "b").distinct()
+    for kind, small in (("boosted_trees", {"maxIter": 3, "maxDepth": 3}), ("decision_tree", {"maxDepth": 4}), ("linear_regression", {})):
+        got = L.fit(L.regressor(kind, **small), rows, "ab", "y")
+        if kind == "decision_tree":
+            assert got.stages[-1]._call_java("rootNode").impurityStats().rawCount() == 45
+        plain = L.regressor(kind, **small).setLabelCol("y").fit(plain_rows)
+        one, two = (m.orderBy("a", "b").collect() for m in (got.transform(features), plain.transform(L.assembler("ab").transform(features))))
+        assert [r["prediction"] for r in one] == pytest.approx([r["prediction"] for r in two])
+
+
 def test_forests_side_by_side_are_one_forest_of_all_trees(spark, scratch, monkeypatch):
     monkeypatch.setattr(L, "FOREST_ROWS", 500)
     rows = spark.range(2000).select((F.col("id") % 9).cast("double").alias("a"), (F.col("id") % 5).cast("double").alias("b"), (F.col("id") % 9 * 3).alias("y"))
