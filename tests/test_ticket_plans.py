@@ -48,3 +48,7 @@ def test_whole_rows_are_counted_in_parts(spark, scratch):
     report = Q.defects_per_file(raw)
     assert "RepartitionByExpression" in plan(report)
     assert (report.first()["rows"], report.first()["copies"]) == (5, 3)
+
+
+def test_dates_with_slashes_are_cut_without_a_pattern(spark, scratch):
+    assert "split(" not in plan(C.parsed_dates(C.read_raw(spark, folder(spark, scratch))))
