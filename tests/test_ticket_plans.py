@@ -52,3 +52,9 @@ def test_whole_rows_are_counted_in_parts(spark, scratch):
 
 def test_dates_with_slashes_are_cut_without_a_pattern(spark, scratch):
     assert "split(" not in plan(C.parsed_dates(C.read_raw(spark, folder(spark, scratch))))
+
+
+def test_areas_and_statuses_are_counted_before_their_texts_are_cleaned(spark, scratch):
+    counts = C.dashboard_counts(spark, folder(spark, scratch))
+    assert "upper(" in plan(counts) and "upper(" not in plan(counts).split("Aggregate")[-1]
+    assert sorted(map(tuple, counts.collect())) == [("ALTO", "ATENDIDA", 3), ("BAIXO", "ATENDIDA", 2)]
