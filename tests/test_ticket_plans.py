@@ -58,3 +58,12 @@ def test_areas_and_statuses_are_counted_before_their_texts_are_cleaned(spark, sc
     counts = C.dashboard_counts(spark, folder(spark, scratch))
     assert "upper(" in plan(counts) and "upper(" not in plan(counts).split("Aggregate")[-1]
     assert sorted(map(tuple, counts.collect())) == [("ALTO", "ATENDIDA", 3), ("BAIXO", "ATENDIDA", 2)]
+
+
+def test_two_clusterings_are_compared_over_one_reading_of_the_tickets(spark, monkeypatch):
+    read = []
+    points = spark.createDataFrame([(f"A{i}", i, float(i), float(i % 3), float(i)) for i in range(12)],
+                                   "area string, volume long, backlog_pct double, z_rate double, z_volume double")
+    monkeypatch.setattr(A, "standardise_area_metrics", lambda *args: read.append(args) or points)
+    assert sum(row["areas"] for row in A.cluster_agreement(spark, "").collect()) == 12
+    assert len(read) == 1
