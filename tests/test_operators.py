@@ -152,3 +152,10 @@ def test_linear_trend(spark):
 def test_exact_quantile(spark):
     df = spark.createDataFrame([(1,), (2,), (3,), (10,)], "d int")
     assert df.select(F.percentile("d", F.lit(0.9))).first()[0] == pytest.approx(7.9)
+
+
+def test_row_positions_add_up_partitions_only(spark):
+    df = spark.range(1000, numPartitions=7).select((F.col("id") * 37 % 1000).alias("v"))
+    placed = R.row_positions(df, ["v"], "pos")
+    assert placed._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
+    assert placed.where(F.col("pos") != F.col("v") + 1).count() == 0 and placed.count() == 1000
