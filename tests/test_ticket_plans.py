@@ -67,3 +67,9 @@ def test_two_clusterings_are_compared_over_one_reading_of_the_tickets(spark, mon
     monkeypatch.setattr(A, "standardise_area_metrics", lambda *args: read.append(args) or points)
     assert sum(row["areas"] for row in A.cluster_agreement(spark, "").collect()) == 12
     assert len(read) == 1
+
+
+def test_both_training_sets_come_from_one_kept_cleaning_pass(spark, scratch):
+    prep = M.Prepared(spark, folder(spark, scratch))
+    assert "InMemoryRelation" in plan(prep.bottleneck) and "InMemoryRelation" in plan(prep.resolution)
+    assert prep.bottleneck.count() == prep.resolution.count() == 5
