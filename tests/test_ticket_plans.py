@@ -73,3 +73,15 @@ def test_both_training_sets_come_from_one_kept_cleaning_pass(spark, scratch):
     prep = M.Prepared(spark, folder(spark, scratch))
     assert "InMemoryRelation" in plan(prep.bottleneck) and "InMemoryRelation" in plan(prep.resolution)
     assert prep.bottleneck.count() == prep.resolution.count() == 5
+
+
+def test_answers_use_the_dictionaries_at_hand(spark, scratch, monkeypatch):
+    requests = spark.createDataFrame([(1, None, "PODA", 2024, 2, 10)], "request_ref bigint, bairro string, servico string, ano int, mes int, dia int")
+    requests.write.parquet(f"{folder(spark, scratch)}/score_requests.parquet")
+    scored = spark.createDataFrame([(1, "missing", None, None)], "request_ref bigint, reason string, bottleneck_pred int, days_pred double")
+    read, read_raw = [], C.read_raw
+    monkeypatch.setattr(C, "read_raw", lambda *args: read.append(args) or read_raw(*args))
+    monkeypatch.setattr(M, "shipped_models", lambda *args: (None, None, None))
+    monkeypatch.setattr(M, "score", lambda *args: scored)
+    assert M.answer_requests(spark, scratch).first()["message"] == M.ANSWERS["missing"]
+    assert len(read) == 1
