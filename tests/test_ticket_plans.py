@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from civitas.plans import areas as A
+from civitas.plans import backtest as B
 from civitas.plans import cleaning as C
 from civitas.plans import figures as G
 from civitas.plans import models as M
@@ -85,3 +86,10 @@ def test_answers_use_the_dictionaries_at_hand(spark, scratch, monkeypatch):
     monkeypatch.setattr(M, "score", lambda *args: scored)
     assert M.answer_requests(spark, scratch).first()["message"] == M.ANSWERS["missing"]
     assert len(read) == 1
+
+
+def test_a_backtest_cleans_the_tickets_once_for_both_models(spark, scratch, monkeypatch):
+    plans = []
+    monkeypatch.setattr(B, "backtest", lambda rows, *args: plans.append(plan(rows)) or (0, 0, 0, None, None))
+    assert B.backtest_models(spark, folder(spark, scratch)).count() == 2
+    assert all("InMemoryRelation" in text for text in plans)
