@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from civitas.plans import areas as A
 from civitas.plans import backtest as B
 from civitas.plans import cleaning as C
@@ -57,7 +59,7 @@ def test_dates_with_slashes_are_cut_without_a_pattern(spark, scratch):
 
 def test_areas_and_statuses_are_counted_before_their_texts_are_cleaned(spark, scratch):
     counts = C.dashboard_counts(spark, folder(spark, scratch))
-    assert "upper(" in plan(counts) and "upper(" not in plan(counts).split("Aggregate")[-1]
+    assert re.search(r"Aggregate \[bairro#\d+, situacao#\d+\]", plan(counts))
     assert sorted(map(tuple, counts.collect())) == [("ALTO", "ATENDIDA", 3), ("BAIXO", "ATENDIDA", 2)]
 
 
