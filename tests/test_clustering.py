@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import threading
 
 import pytest
 
@@ -110,6 +111,17 @@ def test_gaussian_mixture_laws(spark):
     assert all(1 / 6 - 1e-9 <= r["probability"] <= 1 + 1e-9 for r in out)
 
 
+def test_restarts_of_a_mixture_run_at_the_same_time(spark, monkeypatch):
+    met, fit = threading.Barrier(3, timeout=60), K.GaussianMixture.fit
+
+    def wait_and_fit(self, data):
+        met.wait()
+        return fit(self, data)
+
+    monkeypatch.setattr(K.GaussianMixture, "fit", wait_and_fit)
+    assert K.gaussian_mixture(points_df(spark, scenario()[:-2]), "id", ["x", "y"], k=2).count() == len(scenario()) - 2
+
+
 def test_density_outliers_marks_the_far_point(spark):
     pts = scenario()
     out = {r["id"]: r["cluster"] for r in K.mutual_reachability_clusters(points_df(spark, pts), "id", ["x", "y"]).collect()}
