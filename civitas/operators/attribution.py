@@ -65,10 +65,16 @@ class Tree:
         known = (np.arange(1 << size)[:, None] & bits) > 0
         unknown = np.where(known[None], 1.0, self.share[:, None]).prod(axis=2) * self.value[:, None]
         table = (unknown @ order_weights(size)).reshape(len(self.value), 1 << size, size)
+        # Which bounds hold depends only on the cuts that a value lies between; so each value is compared with the cuts alone.
+        holds = np.zeros((len(self.value), len(rows)), dtype=np.min_scalar_type((1 << size) - 1))
+        for at, feature in enumerate(self.used):
+            cuts = np.unique([self.low[:, at], self.high[:, at]])
+            passed = np.arange(len(cuts) + 1)
+            inside = (np.searchsorted(cuts, self.low[:, at])[:, None] < passed) & (passed <= np.searchsorted(cuts, self.high[:, at])[:, None])
+            holds |= np.take((inside * bits[at]).astype(holds.dtype), np.searchsorted(cuts, rows[:, feature]), axis=1)
         out = np.zeros((len(rows), size))
-        asked = rows[:, self.used]
-        for leaf, (low, high) in enumerate(zip(self.low, self.high, strict=True)):
-            out += table[leaf, ((asked > low) & (asked <= high)) @ bits]
+        for answers, held in zip(table, holds, strict=True):
+            out += np.take(answers, held, axis=0)
         return out
 
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from itertools import permutations
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from civitas.operators import learning as L
-from civitas.operators.attribution import attribute, saved_trees
+from civitas.operators.attribution import Tree, attribute, saved_trees
 from civitas.plans.models import explained, save_model
 
 
@@ -55,3 +56,20 @@ def test_contributions_equal_the_mean_over_all_orders(spark, scratch):
         for feature, contribution in expected.items():
             assert mine[features[feature]]["contribution"] == pytest.approx(contribution, abs=1e-9)
     assert attribute(rows.limit(0), trees, features).count() == 0
+
+
+def test_rows_are_compared_with_the_cuts_and_not_with_every_leaf():
+    class Counted(np.ndarray):
+        comparisons = 0
+
+        def __array_ufunc__(self, ufunc, method, *inputs, **kwargs):
+            Counted.comparisons += ufunc in (np.greater, np.less_equal, np.less, np.greater_equal)
+            return getattr(ufunc, method)(*[np.asarray(i) for i in inputs], **kwargs)
+
+    # Leaves (..1], (1..2], (2..3] and so on of one feature: its contribution is the leaf's value less the mean.
+    cuts = np.arange(1.0, 32.0)
+    low, high = np.append(-np.inf, cuts)[:, None], np.append(cuts, np.inf)[:, None]
+    tree = Tree([0], low, high, np.full((32, 1), 1 / 32), np.arange(32.0))
+    rows = np.array([[0.5], [1.0], [1.5], [31.0], [31.5]])
+    assert tree.contributions(rows.view(Counted))[:, 0] == pytest.approx(np.array([0, 0, 1, 30, 31]) - 15.5)
+    assert Counted.comparisons == 0
