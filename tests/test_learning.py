@@ -124,6 +124,23 @@ def test_linear_contributions_add_up_to_log_odds(spark):
         assert per_row[r["row_id"]] + at_means == pytest.approx(log_odds, abs=1e-9)
 
 
+def test_importance_needs_a_row_for_each_day_and_place_only(spark):
+    rows = spark.range(3000).select(
+        (F.lit(datetime(2024, 1, 1)) + F.make_dt_interval(F.col("id") % 60 * 5, F.col("id") % 24)).alias("demand_ts"),
+        F.concat(F.lit("A"), F.col("id") % 5).alias("area"), F.concat(F.lit("C"), F.col("id") % 3).alias("category"),
+        F.when(F.pmod(F.xxhash64("id"), F.lit(3)) == 0, "PENDENTE").otherwise("ATENDIDA").alias("status"),
+    ).withColumns({"month": F.month("demand_ts"), "weekday_num": F.weekday("demand_ts"), "bottleneck": (F.col("status") == "PENDENTE").cast("long")})
+    assert M.counted_tickets(rows).agg(F.sum("tickets"), F.count("*") <= 60 * 2 * 2).first()[:] == (3000, True)
+
+    class Prep:
+        dicts = M.dictionaries_of(rows, rows)
+        clf = M.classifier_frame(rows, dicts).cache()
+
+    expected = {r[0]: r[1] for r in M.linear_attribution_of(Prep).groupBy("feature").agg(F.avg(F.abs("contribution"))).collect()}
+    got = {r["feature"]: r["mean_abs"] for r in M.mean_contributions(rows).collect()}
+    assert len(got) == 8 and got == pytest.approx(expected, rel=1e-3, abs=1e-6)
+
+
 def test_equal_rows_are_learned_as_one_with_their_weight(spark):
     rows = spark.range(900).select(*[(F.pmod(F.xxhash64(F.col("id") % 100, F.lit(f)), F.lit(5))).cast("double").alias(f) for f in "abc"])
     rows = rows.withColumn("y", (F.col("a") > F.col("b")).cast("int"))
