@@ -141,6 +141,19 @@ def test_importance_needs_a_row_for_each_day_and_place_only(spark):
     assert len(got) == 8 and got == pytest.approx(expected, rel=1e-3, abs=1e-6)
 
 
+def test_each_feature_is_permuted_alone(spark):
+    rows = spark.range(1, 201).select(F.col("id").alias("pos"), F.col("id").cast("double").alias("a"), (F.col("id") % 7).cast("double").alias("b"), "id")
+    versions = {None: [], "a": [], "b": []}
+    for r in M.permuted(rows, ["a", "b"], "id", seed=1).orderBy("id").collect():
+        versions[r["permuted"]].append((r["a"], r["b"]))
+    plain = [(float(i), float(i % 7)) for i in range(1, 201)]
+    assert versions[None] == plain
+    for at, name in enumerate("ab"):
+        column, other = ([v[i] for v in versions[name]] for i in (at, 1 - at))
+        assert other == [v[1 - at] for v in plain]
+        assert column != [v[at] for v in plain] and sorted(column) == sorted(v[at] for v in plain)
+
+
 def test_equal_rows_are_learned_as_one_with_their_weight(spark):
     rows = spark.range(900).select(*[(F.pmod(F.xxhash64(F.col("id") % 100, F.lit(f)), F.lit(5))).cast("double").alias(f) for f in "abc"])
     rows = rows.withColumn("y", (F.col("a") > F.col("b")).cast("int"))
